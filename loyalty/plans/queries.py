@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from loyalty.functions.ratios import safe_ratio
 from loyalty.operators import cleaning, indicators, profiles
-from loyalty.plans import features
+from loyalty.plans import features, sequence
 from loyalty.sources import TableSet
 
 
@@ -204,3 +204,40 @@ def purchase_click_ratios(spark: SparkSession, folder: str) -> DataFrame:
     """Per candidate: purchases per click of its user, merchant and pair."""
     m = repeat_buyer_features(spark, folder)
     return m.select("row_id", "user_id", "merchant_id", "r1", "r2", "r3")
+
+
+# ------------------------------------------------- dictionaries and histories
+
+def id_dictionaries(spark: SparkSession, folder: str) -> DataFrame:
+    """Dense codes of the five id columns, fitted on the log."""
+    return sequence.dictionaries(_tables(spark, folder))
+
+
+def encoded_user_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The log with codes instead of ids and actions shifted to 1-4."""
+    return sequence.encoded_user_log(_tables(spark, folder))
+
+
+def encoded_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Candidate pairs with user and merchant codes."""
+    return sequence.encoded_candidates(_tables(spark, folder))
+
+
+def encoded_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """User profiles with user codes."""
+    return sequence.encoded_profiles(_tables(spark, folder))
+
+
+def user_behaviour_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's first 500 actions as merchant-code and action arrays."""
+    return sequence.behaviour_history(_tables(spark, folder))
+
+
+def candidate_histories(spark: SparkSession, folder: str) -> DataFrame:
+    """Candidates with merchant code, candidate action and user history."""
+    return sequence.candidate_histories(_tables(spark, folder))
+
+
+def sequence_model_inputs(spark: SparkSession, folder: str) -> DataFrame:
+    """The attention model's input rows."""
+    return sequence.model_inputs(_tables(spark, folder))
