@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loyalty.functions.ratios import safe_ratio
-from loyalty.operators import cleaning, indicators, profiles
+from loyalty import schemas
+from loyalty.functions import embeddings
+from loyalty.operators import cleaning, indicators, metrics, profiles, scaling, splits
 from loyalty.plans import features, sequence
-from loyalty.sources import TableSet
+from loyalty.sources import TableSet, read_table
 
 
 def _tables(spark: SparkSession, folder: str) -> TableSet:
@@ -241,3 +243,133 @@ def candidate_histories(spark: SparkSession, folder: str) -> DataFrame:
 def sequence_model_inputs(spark: SparkSession, folder: str) -> DataFrame:
     """The attention model's input rows."""
     return sequence.model_inputs(_tables(spark, folder))
+
+
+# ------------------------------------------------------ model descriptions
+
+def column_cardinality(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct values of each non-sequence model input over train rows."""
+    return sequence.column_cardinality(_tables(spark, folder))
+
+
+def embedding_widths(spark: SparkSession, folder: str) -> DataFrame:
+    """Embedding width of each sparse feature."""
+    return sequence.embedding_widths(_tables(spark, folder))
+
+
+def sequence_feature_spec(spark: SparkSession, folder: str) -> DataFrame:
+    """Kind, vocabulary, width, length and shared table of every model input."""
+    return sequence.feature_spec(_tables(spark, folder))
+
+
+def dense_feature_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean and sample standard deviation of the dense features on train rows."""
+    m = features.feature_matrix(_tables(spark, folder)).where(F.col("origin") == "train")
+    return scaling.dense_stats(m, schemas.DENSE_FEATURES)
+
+
+def standardized_dense_inputs(spark: SparkSession, folder: str) -> DataFrame:
+    """Dense features of every candidate scaled with the train statistics."""
+    m = features.feature_matrix(_tables(spark, folder))
+    stats = scaling.dense_stats(m.where(F.col("origin") == "train"), schemas.DENSE_FEATURES)
+    return scaling.standardize(m, stats, schemas.DENSE_FEATURES, ["row_id", "origin"])
+
+
+# ------------------------------------------------------- splits and metrics
+
+def _train_positions(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return read_table(spark, t.paths["train_pairs"], schemas.TRAIN_PAIRS, position="row_id")
+
+
+def holdout_tail(spark: SparkSession, folder: str) -> DataFrame:
+    """Train rows split into a head (train) and a 20% tail (validation)."""
+    return splits.tail_holdout(_train_positions(spark, folder), 0.2).select("row_id", "subset")
+
+
+def tree_holdout_split(spark: SparkSession, folder: str) -> DataFrame:
+    """A seeded random fifth of the train rows held out for validation."""
+    return splits.random_holdout(_train_positions(spark, folder), 0.2, seed=42).select(
+        "row_id", "subset"
+    )
+
+
+def _train_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return features.feature_matrix(_tables(spark, folder)).where(F.col("origin") == "train")
+
+
+def log_loss(spark: SparkSession, folder: str) -> DataFrame:
+    """Cross-entropy of a count-based stand-in score on the tail split."""
+    m = _train_matrix(spark, folder).withColumn(
+        "p", (F.col("um7") + 1).cast("double") / (F.col("um1") + 2).cast("double")
+    )
+    split = splits.tail_holdout(m.select("row_id", "label", "p"), 0.2)
+    return metrics.log_loss(split, "p", "label", "subset")
+
+
+#: Stand-in scores whose ranking quality is measured by the AUC queries.
+STAND_IN_SCORES = ["um1", "u1", "m1", "r3"]
+
+
+def roc_auc(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact ROC AUC of count-based stand-in scores on train rows."""
+    return metrics.roc_auc(_train_matrix(spark, folder), STAND_IN_SCORES, "label")
+
+
+def approx_roc_auc(spark: SparkSession, folder: str) -> DataFrame:
+    """Binned ROC AUC of the same stand-in scores."""
+    return metrics.approx_roc_auc(_train_matrix(spark, folder), STAND_IN_SCORES, "label")
+
+
+# ------------------------------------------------------ stand-in embeddings
+
+def embedding_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Stand-in vectors of every non-padding merchant-history entry."""
+    hist = sequence.behaviour_history(_tables(spark, folder))
+    entries = hist.select("user_id", F.posexplode("hist_merchant_id").alias("pos", "code"))
+    return entries.where(F.col("code") != 0).select(
+        "user_id",
+        (F.col("pos") + 1).cast("int").alias("position"),
+        "code",
+        embeddings.stand_in_vector(F.col("code")).alias("vector"),
+    )
+
+
+def attention_pool(spark: SparkSession, folder: str) -> DataFrame:
+    """Each candidate's merchant history pooled against its merchant."""
+    c = sequence.candidate_histories(_tables(spark, folder))
+    q = embeddings.stand_in_vector(F.col("merchant_code"))
+    return c.select("row_id", embeddings.attention_pool(F.col("hist_merchant_id"), q).alias("pooled"))
+
+
+# -------------------------------------------------- approximate distincts
+
+#: Relative standard deviation of the distinct-count sketches.
+APPROX_RSD = 0.01
+
+
+def approx_user_distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketch-based distinct items, categories, merchants, brands per shopper."""
+    log = _clean(_tables(spark, folder))
+    return log.groupBy("user_id").agg(
+        *[F.approx_count_distinct(c, APPROX_RSD).alias(n)
+          for c, n in [("item_id", "u2"), ("cat_id", "u3"), ("merchant_id", "u4"), ("brand_id", "u5")]]
+    )
+
+
+def approx_merchant_distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketch-based distinct users, items, categories, brands per merchant."""
+    log = _clean(_tables(spark, folder))
+    return log.groupBy("merchant_id").agg(
+        *[F.approx_count_distinct(c, APPROX_RSD).alias(n)
+          for c, n in [("user_id", "m2"), ("item_id", "m3"), ("cat_id", "m4"), ("brand_id", "m5")]]
+    )
+
+
+def approx_pair_distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketch-based distinct items, categories, brands per pair."""
+    log = _clean(_tables(spark, folder))
+    return log.groupBy("user_id", "merchant_id").agg(
+        *[F.approx_count_distinct(c, APPROX_RSD).alias(n)
+          for c, n in [("item_id", "um2"), ("cat_id", "um3"), ("brand_id", "um4")]]
+    )

@@ -143,3 +143,54 @@ def model_inputs(tables: TableSet, length: int = histories.HISTORY_LENGTH) -> Da
         "hist_merchant_id",
         "hist_action_type",
     )
+
+
+def train_inputs(tables: TableSet) -> DataFrame:
+    """Train rows of the model inputs."""
+    return model_inputs(tables).where(F.col("origin") == "train")
+
+
+def column_cardinality(tables: TableSet) -> DataFrame:
+    """Distinct values of every non-sequence input column over train rows."""
+    from loyalty.operators.spec import cardinality
+
+    columns = SPARSE_FEATURES + schemas.DENSE_FEATURES
+    return cardinality(train_inputs(tables), columns)
+
+
+def embedding_widths(tables: TableSet) -> DataFrame:
+    """Width of each sparse feature's embedding from its training cardinality."""
+    from loyalty.operators.spec import embedding_width
+
+    card = column_cardinality(tables).where(F.col("column_name").isin(SPARSE_FEATURES))
+    return card.select(
+        F.col("column_name").alias("feature"),
+        "n_distinct",
+        embedding_width(F.col("n_distinct")).alias("width"),
+    )
+
+
+def feature_spec(tables: TableSet, length: int = histories.HISTORY_LENGTH) -> DataFrame:
+    """One row per model input: kind, vocabulary, width, length and shared table.
+
+    Vocabularies come from the dictionaries (merchants include the padding
+    code 0), the action vocabulary is 5 (padding plus four actions) and a
+    history shares its candidate feature's table and width.
+    """
+    sizes = dictionary_sizes(tables)
+    widths = {r["feature"]: int(r["width"]) for r in embedding_widths(tables).collect()}
+    vocab = {
+        "user_id": sizes.get("user_id", 0),
+        "merchant_id": sizes.get("merchant_id", 0),
+        "action_type": ACTION_VOCABULARY,
+    }
+    rows = [(f, "sparse", vocab[f], widths.get(f, 4), None, None) for f in SPARSE_FEATURES]
+    rows += [(f, "dense", None, 1, None, None) for f in schemas.DENSE_FEATURES]
+    rows += [
+        (f, "sequence", vocab[shared], widths.get(shared, 4), length, shared)
+        for f, shared in SEQUENCE_FEATURES.items()
+    ]
+    return tables.spark.createDataFrame(
+        rows,
+        "feature string, kind string, vocabulary bigint, width int, length int, shares string",
+    )
