@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from loyalty.functions.ratios import safe_ratio
 from loyalty import schemas
 from loyalty.functions import embeddings
-from loyalty.operators import cleaning, indicators, metrics, profiles, scaling, splits
-from loyalty.plans import features, sequence
+from loyalty.operators import cleaning, indicators, metrics, profiles, scaling, splits, trees
+from loyalty.plans import features, sequence, tree_job
 from loyalty.sources import TableSet, read_table
 
 
@@ -373,3 +373,51 @@ def approx_pair_distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
         *[F.approx_count_distinct(c, APPROX_RSD).alias(n)
           for c, n in [("item_id", "um2"), ("cat_id", "um3"), ("brand_id", "um4")]]
     )
+
+
+# ------------------------------------------------------------ boosted trees
+
+def _tree_job(spark: SparkSession, folder: str):
+    t = _tables(spark, folder)
+    key = "tree_job"
+    if key not in t._cache:
+        t._cache[key] = tree_job.run_tree_job(t)
+    return t._cache[key]
+
+
+def tree_repeat_buyer_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Boosted-tree probability of buying again for every test pair."""
+    return _tree_job(spark, folder).scores
+
+
+def tree_training_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-round train and validation AUC of the early-stopped run."""
+    return _tree_job(spark, folder).run.history
+
+
+def tree_early_stopping(spark: SparkSession, folder: str) -> DataFrame:
+    """The kept (best) round and the round where training stopped."""
+    run = _tree_job(spark, folder).run
+    return run.history.agg(
+        F.max(F.when(F.col("best"), F.col("round"))).alias("best_round"),
+        F.max(F.when(F.col("best"), F.col("valid_auc"))).alias("best_valid_auc"),
+        F.max("round").alias("stop_round"),
+        F.lit(run.rounds_fitted).alias("rounds_fitted"),
+    )
+
+
+def tree_model_train(spark: SparkSession, folder: str) -> DataFrame:
+    """Node table of the early-stopped ensemble's kept rounds."""
+    run = _tree_job(spark, folder).run
+    nodes = trees.node_table(run.model, spark)
+    return nodes.where(F.col("tree") < run.best)
+
+
+def tree_model_refit(spark: SparkSession, folder: str) -> DataFrame:
+    """Node table of the trees refitted for all rounds without early stopping."""
+    t = _tables(spark, folder)
+    params = trees.TreeParams()
+    labelled = tree_job.labelled_rows(t, seed=params.seed)
+    train = trees.assemble(labelled.where(F.col("subset") == "train"))
+    model = trees.fit(train, params, params.max_rounds)
+    return trees.node_table(model, spark)
