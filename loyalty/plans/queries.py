@@ -15,7 +15,7 @@ from loyalty.functions.ratios import safe_ratio
 from loyalty import schemas
 from loyalty.functions import embeddings
 from loyalty.operators import cleaning, indicators, metrics, profiles, scaling, splits, trees
-from loyalty.plans import features, sequence, tree_job
+from loyalty.plans import features, sequence, sequence_job, tree_job
 from loyalty.sources import TableSet, read_table
 
 
@@ -421,3 +421,37 @@ def tree_model_refit(spark: SparkSession, folder: str) -> DataFrame:
     train = trees.assemble(labelled.where(F.col("subset") == "train"))
     model = trees.fit(train, params, params.max_rounds)
     return trees.node_table(model, spark)
+
+
+# ------------------------------------------------------- attention model
+
+def _sequence_job(spark: SparkSession, folder: str):
+    t = _tables(spark, folder)
+    if "sequence_job" not in t._cache:
+        t._cache["sequence_job"] = sequence_job.run_sequence_job(t)
+    return t._cache["sequence_job"]
+
+
+def sequence_repeat_buyer_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Attention-model probability of buying again for every test pair."""
+    return _sequence_job(spark, folder).test_scores
+
+
+def attention_training_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Train and validation log loss after each epoch."""
+    return _sequence_job(spark, folder).history
+
+
+def attention_score(spark: SparkSession, folder: str) -> DataFrame:
+    """The trained attention model's score for every candidate row."""
+    return _sequence_job(spark, folder).scored
+
+
+def attention_model_train(spark: SparkSession, folder: str) -> DataFrame:
+    """Shape and norm of every trained parameter of the attention model."""
+    model = _sequence_job(spark, folder).model
+    rows = [
+        (name, int(v.shape[0]), int(v.shape[1]) if v.ndim > 1 else 1, float((v ** 2).sum() ** 0.5))
+        for name, v in sorted(model.params.items())
+    ]
+    return spark.createDataFrame(rows, "parameter string, rows int, cols int, l2_norm double")
