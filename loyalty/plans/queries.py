@@ -17,6 +17,7 @@ from loyalty.functions import embeddings
 from loyalty.operators import cleaning, indicators, metrics, profiles, scaling, splits, trees
 from loyalty.plans import features, sequence, sequence_job, tree_job
 from loyalty.sources import TableSet, read_table
+from loyalty.streaming import FeatureStream
 
 
 def _tables(spark: SparkSession, folder: str) -> TableSet:
@@ -455,3 +456,46 @@ def attention_model_train(spark: SparkSession, folder: str) -> DataFrame:
         for name, v in sorted(model.params.items())
     ]
     return spark.createDataFrame(rows, "parameter string, rows int, cols int, l2_norm double")
+
+
+# ------------------------------------------------------------- streaming
+
+def _stream(spark: SparkSession, folder: str, outputs: tuple[str, ...]) -> FeatureStream:
+    """Stream the folder's log through a fresh work folder and return the tables."""
+    import uuid
+
+    from loyalty.session import checkpoint_dir
+
+    t = _tables(spark, folder)
+    work = f"{checkpoint_dir(spark).rstrip('/')}/streams/{uuid.uuid4().hex}"
+    cands = None
+    if "matrix" in outputs:
+        cands = cleaning.candidate_pairs(t.candidates_raw(), t.raw("user_info"))
+    stream = FeatureStream(spark, work, outputs, t.raw("pair_samples"), cands)
+    stream.run(f"{folder.rstrip('/')}/user_log.parquet*")
+    return stream
+
+
+def streaming_user_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Shopper features kept current over the streaming log."""
+    return _stream(spark, folder, ("user",)).table("user")
+
+
+def streaming_merchant_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Merchant features kept current over the streaming log."""
+    return _stream(spark, folder, ("merchant",)).table("merchant")
+
+
+def streaming_pair_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Pair features kept current over the streaming log."""
+    return _stream(spark, folder, ("pair",)).table("pair")
+
+
+def streaming_user_history(spark: SparkSession, folder: str) -> DataFrame:
+    """First 500 actions per shopper kept current over the streaming log."""
+    return _stream(spark, folder, ("history",)).table("history")
+
+
+def streaming_repeat_buyer_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The candidate feature matrix kept current over the streaming log."""
+    return _stream(spark, folder, ("user", "merchant", "pair", "matrix")).table("matrix")
