@@ -32,29 +32,50 @@ def _fail(message: str, text: Column) -> Column:
     return F.raise_error(F.concat(F.lit(message), F.coalesce(text, F.lit("NULL"))))
 
 
-def hour_of(ts: Column) -> Column:
-    """Hour of ``ts`` read as ``%H%M``; NULL for NULL, error for bad text."""
+def _hour_minute(ts: Column) -> tuple[Column, Column]:
+    """Hour and minute of text already known to match the pattern.
+
+    One validating regex per row; the split itself is substring arithmetic.
+    Four characters are HHMM; three are HHM when HH is a valid hour, else HMM;
+    two are HM -- the split the pattern's preference for a two-digit hour
+    picks.
+    """
+    n = F.length(ts)
+    two = F.substring(ts, 1, 2).cast("int")
+    hour = (
+        F.when(n == 4, two)
+        .when((n == 3) & (two <= 23), two)
+        .otherwise(F.substring(ts, 1, 1).cast("int"))
+    )
+    minute = (
+        F.when(n == 4, F.substring(ts, 3, 2).cast("int"))
+        .when((n == 3) & (two <= 23), F.substring(ts, 3, 1).cast("int"))
+        .when(n == 3, F.substring(ts, 2, 2).cast("int"))
+        .otherwise(F.substring(ts, 2, 1).cast("int"))
+    )
+    return hour, minute
+
+
+def _parsed(ts: Column, value: Column) -> Column:
     return F.when(ts.isNull(), F.lit(None).cast("int")).when(
-        ts.rlike(HOUR_MINUTE_PATTERN),
-        F.regexp_extract(ts, HOUR_MINUTE_PATTERN, 1).cast("int"),
+        ts.rlike(HOUR_MINUTE_PATTERN), value
     ).otherwise(_fail("unreadable time_stamp: ", ts))
 
 
+def hour_of(ts: Column) -> Column:
+    """Hour of ``ts`` read as ``%H%M``; NULL for NULL, error for bad text."""
+    return _parsed(ts, _hour_minute(ts)[0])
+
+
 def minute_of(ts: Column) -> Column:
     """Minute of ``ts`` read as ``%H%M``; NULL for NULL, error for bad text."""
-    return F.when(ts.isNull(), F.lit(None).cast("int")).when(
-        ts.rlike(HOUR_MINUTE_PATTERN),
-        F.regexp_extract(ts, HOUR_MINUTE_PATTERN, 2).cast("int"),
-    ).otherwise(_fail("unreadable time_stamp: ", ts))
+    return _parsed(ts, _hour_minute(ts)[1])
 
 
 def minute_of_day(ts: Column) -> Column:
     """Minutes since midnight of ``ts`` read as ``%H%M``."""
-    return F.when(ts.isNull(), F.lit(None).cast("int")).when(
-        ts.rlike(HOUR_MINUTE_PATTERN),
-        F.regexp_extract(ts, HOUR_MINUTE_PATTERN, 1).cast("int") * 60
-        + F.regexp_extract(ts, HOUR_MINUTE_PATTERN, 2).cast("int"),
-    ).otherwise(_fail("unreadable time_stamp: ", ts))
+    hour, minute = _hour_minute(ts)
+    return _parsed(ts, hour * 60 + minute)
 
 
 def event_time(minutes: Column) -> Column:

@@ -170,6 +170,19 @@ def stack_with_position(
     return with_row_position(stacked, name, n_files=n_files)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it yields fewer partitions than cores.
+
+    A large table read from many files or row groups already has enough
+    partitions and is returned unchanged; a table stored as a few large row
+    groups would otherwise feed every later aggregation from one or two tasks.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 @dataclass
 class TableSet:
     """The five input tables of a repeat-buyer job, located by path.
@@ -193,13 +206,16 @@ class TableSet:
 
     def raw(self, name: str) -> DataFrame:
         """The table with declared types, without positions."""
-        return read_table(self.spark, self.paths[name], schemas.TABLES[name], self.fmt)
+        df = read_table(self.spark, self.paths[name], schemas.TABLES[name], self.fmt)
+        return spread(df) if name == "user_log" else df
 
     def log(self) -> DataFrame:
         """``user_log`` with ``log_seq``, its 0-based position in log order."""
         if "log" not in self._cache:
-            self._cache["log"] = read_table(
-                self.spark, self.paths["user_log"], schemas.USER_LOG, self.fmt, position="log_seq"
+            self._cache["log"] = spread(
+                read_table(
+                    self.spark, self.paths["user_log"], schemas.USER_LOG, self.fmt, position="log_seq"
+                )
             )
         return self._cache["log"]
 
