@@ -87,7 +87,7 @@ def assign_positions(
     and are never taken.  Equal rows are separate documents.  ``weigh`` adds
     ``start_weight`` and ``end_weight`` to a table of sources.
     """
-    key = row_key("doc_id", "text")
+    key = row_key(*docs.columns)
     sized = reliable_checkpoint(
         docs.select(
             "doc_id", "source", word_count(F.col("text")).alias("size"), key.alias("_row"),
@@ -129,13 +129,19 @@ def mix_sources(
 
     All columns stay.  A copy that is cut keeps its first words.
     """
-    parts = assign_positions(docs, weigh, max_repeats).select("_row", F.explode("parts").alias("_part"), "size")
-    # Equal rows share a key; numbering them keeps each with its own parts.
-    parts = parts.groupBy("_row", "_part", "size").count().select(
-        "_row", "size", "_part", F.explode(F.sequence(F.lit(1), F.col("count"))).alias("_n")
+    parts = assign_positions(docs, weigh, max_repeats).select(
+        "_row", F.explode("parts").alias("_part"), F.col("size").alias("_size")
     )
-    rows = docs.withColumn("_row", row_key("doc_id", "text")).join(parts, "_row")
-    head = F.concat(F.lit(r"^(?:" + SPACE + "*" + WORD + "){"), F.col("_part.words").cast("string"), F.lit("}"))
-    text = F.when(F.col("_part.words") < F.col("size"), F.regexp_substr("text", head)).otherwise(F.col("text"))
+    # Equal rows share a key; one of them stands for all, with the parts of all.
+    parts = parts.groupBy("_row", "_part", "_size").count().select(
+        "_row", "_size", "_part", F.explode(F.sequence(F.lit(1), F.col("count"))).alias("_copy")
+    )
+    rows = docs.withColumn("_row", row_key(*docs.columns))
+    equal = Window.partitionBy("_row").orderBy("_row")
+    rows = rows.withColumn("_equal", F.row_number().over(equal)).where("_equal = 1").join(parts, "_row")
+    # Cut where a word ends, so that each part but the last is one word and the space before it.
+    pieces = F.split("text", f"(?<={WORD[:-1]})(?={SPACE})")
+    head = F.array_join(F.slice(pieces, F.lit(1), F.col("_part.words").cast("int")), "")
+    text = F.when(F.col("_part.words") < F.col("_size"), head).otherwise(F.col("text"))
     columns = [text.alias("text") if c == "text" else F.col(c) for c in docs.columns]
     return rows.orderBy("_part.position", "_row").select(*columns)

@@ -57,7 +57,7 @@ def mixed_sources(spark: SparkSession, tables: str) -> DataFrame:
     mix = mixing.assign_positions(_table(spark, tables, "documents"), max_repeats=3)
     return mix.select(
         "doc_id", "size", "source_size", "target", "taken", F.get("parts", F.lit(0))["position"].alias("position")
-    ).orderBy(F.col("position").asc_nulls_last())
+    ).orderBy(F.col("position").asc_nulls_last(), "doc_id")
 
 
 def trusted_text_quality(spark: SparkSession, tables: str) -> DataFrame:

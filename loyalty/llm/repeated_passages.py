@@ -34,10 +34,13 @@ from loyalty.llm.words import encoded, hashes, row_key, slices
 PERIOD = 21
 COVER = (0, 1, 4, 14, 16)
 
-#: Odd multipliers of the two rolling hashes.
+#: Odd multipliers: of the rolling hash, and to tell copies of a run apart.
 FIRST, SECOND = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F
 
-_PLACES = "_row long, _at int, _key long, _check int, _copy int, _twice boolean"
+#: Words of the short runs whose smallest hash decides where a window is counted.
+SHORT = 5
+
+_RUNS = "_group long, _row long, _place int, _keys array<long>"
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*")
 
 
@@ -63,41 +66,31 @@ def run_hashes(words: np.ndarray, length: int, multiplier: int = FIRST) -> np.nd
     return (total[length:] - total[:-length]) * inverse[:runs]
 
 
-def _places(rows: list[int], at: list[np.ndarray], key: list[np.ndarray], check: list[np.ndarray]):
-    """One slice's runs of words, with the repeats inside the slice settled.
-
-    ``_copy`` numbers equal runs and ``_twice`` tells that there are several, so
-    grouping by key and copy gathers at most one row of each slice.
-    """
-    keys = np.concatenate(key)
+def _copies(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number of each key among its equals, and whether it has any."""
     order = np.argsort(keys, kind="stable")
     ordered = keys[order]
     first = np.ones(keys.size, dtype=bool)
     first[1:] = ordered[1:] != ordered[:-1]
-    number = np.arange(keys.size)
-    copy = np.empty(keys.size, dtype=np.int32)
-    copy[order] = number - np.maximum.accumulate(np.where(first, number, 0))
-    twice = np.empty(keys.size, dtype=bool)
-    twice[order] = ~(first & np.append(first[1:], True))
-    return pa.RecordBatch.from_arrays(
-        [
-            pa.array(np.repeat(np.array(rows, dtype=np.int64), [a.size for a in at])),
-            pa.array(np.concatenate(at).astype(np.int32)),
-            pa.array(keys.view(np.int64)),
-            pa.array(np.concatenate(check).view(np.int32)),
-            pa.array(copy),
-            pa.array(twice),
-        ],
-        names=["_row", "_at", "_key", "_check", "_copy", "_twice"],
-    )
+    place = np.arange(keys.size)
+    number, several = np.empty_like(place), np.empty(keys.size, dtype=bool)
+    number[order] = place - np.maximum.accumulate(np.where(first, place, 0))
+    several[order] = ~(first & np.append(first[1:], True))
+    return number, several
+
 
+def _runs(choose, length: int, together: bool):
+    """A task that emits the runs of ``length`` words at the positions ``choose`` picks.
 
-def _runs(choose, length: int):
-    """A task that emits the runs of ``length`` words at the positions ``choose`` picks."""
+    Repeats inside a slice of text are settled there: equal runs after the first
+    are counted in groups of their own, so no group gathers more than one of each
+    slice.  ``together``: neighbouring runs with the same smallest hash of a short
+    run inside them travel as one row, as equal runs agree in that hash too.
+    """
 
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            rows, at, key, check = [], [], [], []
+            rows, at, key, group = [], [], [], []
             spots = batch.column("_spots") if "_spots" in batch.schema.names else None
             for i, (row, text) in enumerate(zip(batch.column("_row").to_pylist(), encoded(batch))):
                 words = hashes(text.split())
@@ -107,22 +100,47 @@ def _runs(choose, length: int):
                 rows.append(row)
                 at.append(chosen)
                 key.append(run_hashes(words, length)[chosen])
-                second = run_hashes(words, length, SECOND)[chosen]
-                check.append((second >> np.uint64(32)).astype(np.uint32))
-            if rows:
-                yield _places(rows, at, key, check)
+                if together:
+                    short = np.lib.stride_tricks.sliding_window_view(run_hashes(words, SHORT), length - SHORT + 1)
+                    group.append(short[chosen].min(axis=1))
+            if not rows:
+                continue
+            row = np.repeat(np.array(rows, dtype=np.int64), [a.size for a in at])
+            places, keys = np.concatenate(at), np.concatenate(key)
+            number, several = _copies(keys)
+            groups = (np.concatenate(group) if together else keys) + number.astype(np.uint64) * np.uint64(SECOND)
+            starts, members = np.arange(row.size), pa.nulls(row.size, pa.list_(pa.int64()))
+            if together:
+                new = np.ones(row.size, dtype=bool)
+                new[1:] = (groups[1:] != groups[:-1]) | (places[1:] != places[:-1] + 1)
+                new[1:] |= (row[1:] != row[:-1]) | (several[1:] != several[:-1])
+                starts = np.flatnonzero(new)
+                ends = pa.array(np.append(starts, row.size), pa.int32())
+                members = pa.ListArray.from_arrays(ends, pa.array(keys.view(np.int64)))
+            place = (2 * places[starts] + several[starts]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(groups[starts].view(np.int64)), pa.array(row[starts]), pa.array(place), members],
+                names=["_group", "_row", "_place", "_keys"],
+            )
 
     return task
 
 
-def _repeated(places: DataFrame) -> DataFrame:
-    """Positions per row whose run of words occurs more than once anywhere."""
-    same = Window.partitionBy("_key", "_check", "_copy")
+def _repeated(runs: DataFrame) -> DataFrame:
+    """Positions per row whose run of words occurs more than once anywhere.
+
+    A row is one run, counted by ``_group``, or several neighbouring ones with
+    ``_keys`` to count them by.  ``_place`` is the first position, doubled, plus
+    one if the slice has the run several times.
+    """
+    same = Window.partitionBy("_group", "_key")
     return (
-        places.withColumn("_n", F.count(F.lit(1)).over(same))
-        .where(F.col("_twice") | (F.col("_n") > 1))
+        runs.repartition("_group")
+        .select("_group", "_row", "_place", F.posexplode_outer("_keys").alias("_i", "_key"))
+        .withColumn("_n", F.count(F.lit(1)).over(same))
+        .where((F.col("_n") > 1) | (F.col("_place") % 2 != 0))
         .groupBy("_row")
-        .agg(F.collect_list("_at").alias("_spots"))
+        .agg(F.collect_list(F.shiftright("_place", 1) + F.coalesce("_i", F.lit(0))).alias("_spots"))
     )
 
 
@@ -155,8 +173,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
 
     names = [c for c in docs.columns if c not in ("n_words", "n_removed")]
     rows = docs.select(*names, row_key(*_identity(docs)).alias("_row"))
-    found = _repeated(rows.select("_row", "text").mapInArrow(_runs(anchors, anchor), _PLACES))
-    found = _repeated(rows.join(found, "_row").mapInArrow(_runs(around, window), _PLACES))
+    found = _repeated(rows.select("_row", "text").mapInArrow(_runs(anchors, anchor, together=False), _RUNS))
+    found = _repeated(rows.join(found, "_row").mapInArrow(_runs(around, window, together=True), _RUNS))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):

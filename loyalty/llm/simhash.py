@@ -148,7 +148,7 @@ def fingerprint_links(fingerprints: DataFrame, radius: int = 3) -> DataFrame:
         .select("fingerprint", "_b.band", "_b.bits", F.explode("_r").alias("range"))
     )
     keys = ["band", "bits", "range"]
-    sizes = dealt.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    sizes = dealt.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     parts = F.ceil(F.col("_n") / GROUP).cast("int")
     own = F.pmod(F.xxhash64("fingerprint"), F.col("_parts")).cast("int")
     grouped = (
