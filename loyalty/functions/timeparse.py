@@ -19,10 +19,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Hour (0-23, two digits preferred) then minute (0-59), one or two digits each.
-HOUR_MINUTE_PATTERN = r"^(2[0-3]|[01][0-9]|[0-9])([0-5][0-9]|[0-9])$"
+HOUR_MINUTE_PATTERN = r"^(2[0-3]|[01][0-9]|[0-9])([0-5][0-9]|[0-9])\z"
 
 #: Month (1-12, two digits preferred) then day (1-31).
-MONTH_DAY_PATTERN = r"^(1[0-2]|0[1-9]|[1-9])(3[01]|[12][0-9]|0[1-9]|[1-9])$"
+MONTH_DAY_PATTERN = r"^(1[0-2]|0[1-9]|[1-9])(3[01]|[12][0-9]|0[1-9]|[1-9])\z"
 
 #: Non-leap year on which month-day text is placed.
 CALENDAR_YEAR = 2001
@@ -90,11 +90,6 @@ def event_time(minutes: Column) -> Column:
     )
 
 
-def minutes_between(first: Column, last: Column) -> Column:
-    """Whole minutes from ``first`` to ``last`` (both ``timestamp_ntz``)."""
-    return F.timestamp_diff("MINUTE", first, last)
-
-
 def month_day_date(ts: Column) -> Column:
     """``ts`` read as ``%m%d`` of :data:`CALENDAR_YEAR`; error if not a real date."""
     month = F.regexp_extract(ts, MONTH_DAY_PATTERN, 1).cast("int")

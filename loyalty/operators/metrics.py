@@ -61,6 +61,15 @@ def _auc_from_counts(counts: DataFrame, group: str, order: str, num_partitions:
     )
 
 
+def _every_score(out: DataFrame, score_cols: Sequence[str]) -> DataFrame:
+    """``out`` with a row for each score column, also where no row was scored."""
+    names = out.sparkSession.createDataFrame([(c,) for c in score_cols], "score string")
+    zero = F.lit(0).cast("bigint")
+    return names.join(out, "score", "left").select(
+        "score", F.coalesce("n_pos", zero).alias("n_pos"), F.coalesce("n_neg", zero).alias("n_neg"), "auc"
+    )
+
+
 def roc_auc(
     df: DataFrame,
     score_cols: Sequence[str],
@@ -76,7 +85,7 @@ def roc_auc(
     counts = _long_scores(df, score_cols, label).groupBy("score", "s").agg(
         F.count_if(F.col("_y") == 1).alias("pos"), F.count_if(F.col("_y") == 0).alias("neg")
     )
-    return _auc_from_counts(counts, "score", "s", n)
+    return _every_score(_auc_from_counts(counts, "score", "s", n), score_cols)
 
 
 def approx_roc_auc(
@@ -88,36 +97,33 @@ def approx_roc_auc(
 ) -> DataFrame:
     """Binned ROC AUC per score column, for very large scored sets.
 
-    Bin edges are approximate quantiles of each score (a bounded sketch
-    aggregated on the executors).  A value equal to an edge gets its own
-    bin, so heavily tied values stay exact; values between two edges share
-    a bin and count as ties.  With ``bins`` equal-mass bins the error stays
-    below about 1 / (2 * bins * share of negatives) -- well under 0.005 --
-    while the work is one sketch pass and one histogram aggregation.
+    Bin edges are approximate quantiles of each score, of positives and of
+    negatives (bounded sketches aggregated on the executors).  A value equal to
+    an edge gets its own bin, so heavily tied values stay exact; values between
+    two edges share a bin and count as ties.  Such a bin holds at most about
+    1 / ``bins`` of either class, so the error stays near 1 / (2 * ``bins``).
+    All scores are binned in one pass.
     """
-    long = _long_scores(df, score_cols, label).where(F.col("s").isNotNull())
-    probs = [i / bins for i in range(1, bins)]
-    edges_rows = long.groupBy("score").agg(
-        F.percentile_approx("s", probs, accuracy).alias("edges")
-    ).collect()
-    parts = []
-    for row in edges_rows:
-        edges = sorted(set(row["edges"]))
-        splits = [-math.inf, *edges, math.inf]
-        one = long.where(F.col("score") == row["score"])
-        bucketed = Bucketizer(splits=splits, inputCol="s", outputCol="_b").transform(one)
-        left_edge = F.element_at(F.array(*[F.lit(v) for v in splits]), F.col("_b").cast("int") + 1)
-        parts.append(
-            bucketed.withColumn(
-                "bin", F.col("_b") * 2 + F.when(F.col("s") == left_edge, 1).otherwise(0)
-            )
+    long = _long_scores(df, score_cols, label).where(F.col("s").isNotNull() & F.col("_y").isin(0, 1))
+    probs = [i / bins for i in range(bins + 1)]
+    edges: dict[str, set[float]] = {c: set() for c in score_cols}
+    for row in long.groupBy("score", "_y").agg(F.percentile_approx("s", probs, accuracy).alias("edges")).collect():
+        edges[row["score"]].update(row["edges"])
+    splits = [[-math.inf, *sorted(edges[c] or {0.0}), math.inf] for c in score_cols]
+    values, buckets = ([f"_{kind}{i}" for i in range(len(score_cols))] for kind in ("s", "b"))
+    wide = df.select(F.col(label).alias("_y"), *(F.col(c).cast("double").alias(v) for c, v in zip(score_cols, values)))
+    wide = Bucketizer(splitsArray=splits, inputCols=values, outputCols=buckets, handleInvalid="keep").transform(wide)
+    # Within a bucket, the value of its left edge comes before all others.
+    binned = [
+        F.struct(
+            F.lit(c).alias("score"),
+            (F.col(b) * 2 + F.when(F.col(v) == F.get(F.lit(s), F.col(b).cast("int")), 0).otherwise(1)).alias("bin"),
+            F.col(v).alias("s"),
         )
-    if not parts:
-        return df.sparkSession.createDataFrame([], "score string, n_pos bigint, n_neg bigint, auc double")
-    binned = parts[0]
-    for p in parts[1:]:
-        binned = binned.unionByName(p)
-    hist = binned.groupBy("score", "bin").agg(
+        for c, v, b, s in zip(score_cols, values, buckets, splits)
+    ]
+    rows = wide.select("_y", F.inline(F.array(*binned))).where("s is not null")
+    hist = rows.groupBy("score", "bin").agg(
         F.count_if(F.col("_y") == 1).alias("pos"), F.count_if(F.col("_y") == 0).alias("neg")
     )
     # At most 2 * bins rows per score: one ordered window per score is small.
@@ -128,13 +134,14 @@ def approx_roc_auc(
         F.sum("pos").cast("bigint").alias("n_pos"),
         F.sum("neg").cast("bigint").alias("n_neg"),
     )
-    return out.select(
+    out = out.select(
         "score",
         "n_pos",
         "n_neg",
         F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0),
                F.col("_pairs") / (F.col("n_pos") * F.col("n_neg"))).alias("auc"),
     )
+    return _every_score(out, score_cols)
 
 
 def clipped(p: Column) -> Column:

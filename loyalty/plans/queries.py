@@ -312,6 +312,18 @@ def log_loss(spark: SparkSession, folder: str) -> DataFrame:
 STAND_IN_SCORES = ["um1", "u1", "m1", "r3"]
 
 
+def calendar_span_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The candidate matrix with the days a user was active, overall and at the merchant.
+
+    ``u11`` and ``um10`` are 0 where the log has no readable day.
+    """
+    users = user_elapsed_days(spark, folder).select("user_id", F.col("span_days").alias("u11"))
+    pairs = pair_elapsed_days(spark, folder).select("user_id", "merchant_id", F.col("span_days").alias("um10"))
+    matrix = repeat_buyer_features(spark, folder)
+    rows = matrix.join(users, "user_id", "left").join(pairs, ["user_id", "merchant_id"], "left")
+    return rows.select(*matrix.columns, *(F.coalesce(c, F.lit(0)).cast("int").alias(c) for c in ("u11", "um10")))
+
+
 def roc_auc(spark: SparkSession, folder: str) -> DataFrame:
     """Exact ROC AUC of count-based stand-in scores on train rows."""
     return metrics.roc_auc(_train_matrix(spark, folder), STAND_IN_SCORES, "label")

@@ -160,9 +160,9 @@ def column_cardinality(tables: TableSet) -> DataFrame:
 
 def embedding_widths(tables: TableSet) -> DataFrame:
     """Width of each sparse feature's embedding from its training cardinality."""
-    from loyalty.operators.spec import embedding_width
+    from loyalty.operators.spec import cardinality, embedding_width
 
-    card = column_cardinality(tables).where(F.col("column_name").isin(SPARSE_FEATURES))
+    card = cardinality(train_inputs(tables), SPARSE_FEATURES)
     return card.select(
         F.col("column_name").alias("feature"),
         "n_distinct",

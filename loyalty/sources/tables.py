@@ -27,6 +27,9 @@ _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 #: many files; beyond it the offsets are joined with a shuffle.
 MAX_BROADCAST_FILES = 200_000
 
+#: Columns that a file may leave out; they are then NULL.
+OPTIONAL_COLUMNS = ("prob",)
+
 _SEGMENT = "_segment"
 _INDEX = "_index_in_segment"
 _ORDINAL = "_table_ordinal"
@@ -38,13 +41,15 @@ def _bind(df: DataFrame, schema: T.StructType, text_source: bool) -> list[Column
     cols = []
     for fld in schema.fields:
         name = present.get(fld.name.lower())
+        if name is None and fld.name not in OPTIONAL_COLUMNS:
+            raise ValueError(f"column {fld.name} is missing; found {', '.join(df.columns)}")
         if name is None:
             cols.append(F.lit(None).cast(fld.dataType).alias(fld.name))
             continue
         col = F.col(f"`{name}`")
         if text_source and isinstance(fld.dataType, _INTEGRAL):
             col = col.cast(T.DecimalType(38, 10))
-            col = F.when(col == F.floor(col), col).otherwise(
+            col = F.when(col.isNull() | (col == F.floor(col)), col).otherwise(
                 F.raise_error(F.concat(F.lit(f"non-integral value in {fld.name}: "), col.cast("string")))
             )
         cols.append(col.cast(fld.dataType).alias(fld.name))
@@ -232,9 +237,3 @@ class TableSet:
                 self.fmt,
             ).drop("prob")
         return self._cache["cands"]
-
-    def test_positions(self) -> DataFrame:
-        """``test_pairs`` numbered ``row_id`` from 0 in test order."""
-        return read_table(
-            self.spark, self.paths["test_pairs"], schemas.TEST_PAIRS, self.fmt, position="row_id"
-        )

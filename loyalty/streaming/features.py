@@ -33,8 +33,13 @@ FINE_KEYS = ["user_id", "merchant_id", "item_id", "cat_id", "brand_id"]
 GRAINS = {"user": ["user_id"], "merchant": ["merchant_id"], "pair": ["user_id", "merchant_id"]}
 
 
-def _fine_rows(batch: DataFrame) -> DataFrame:
-    """A batch of typed log rows reduced to the mergeable state grain."""
+def _fine_rows(batch: DataFrame, timed: bool = True) -> DataFrame:
+    """A batch of typed log rows reduced to the mergeable state grain.
+
+    Times are read only if ``timed``, so that unreadable ones fail no output that
+    has no use for them.
+    """
+    time = event_time(minute_of_day(F.col("time_stamp"))) if timed else F.lit(None).cast("timestamp_ntz")
     clean = batch.select(
         "user_id",
         F.col("seller_id").alias("merchant_id"),
@@ -42,7 +47,7 @@ def _fine_rows(batch: DataFrame) -> DataFrame:
         "cat_id",
         F.coalesce("brand_id", F.lit(0)).alias("brand_id"),
         "action_type",
-        event_time(minute_of_day(F.col("time_stamp"))).alias("event_time"),
+        time.alias("event_time"),
     )
     return clean.groupBy(*FINE_KEYS).agg(
         F.count(F.lit(1)).alias("n"),
@@ -91,7 +96,10 @@ def grain_features(fine: DataFrame, grain: str, negatives: DataFrame | None = No
             F.count_distinct("brand_id").alias("m5"),
             *[F.sum(f"a{a}").alias(n) for a, n in zip(schemas.ACTIONS, ["m6", "m7", "m8", "m9"])],
         )
-        agg = agg.join(negatives, "merchant_id", "left")
+        if negatives is None:
+            agg = agg.withColumn("m10", F.lit(0))
+        else:
+            agg = agg.join(negatives, "merchant_id", "left")
         return agg.select(
             "merchant_id", "m1", "m2", "m3", "m4", "m5", "m6", "m7", "m8", "m9",
             F.coalesce("m10", F.lit(0)).cast("bigint").alias("m10"),
@@ -187,7 +195,7 @@ class FeatureStream:
         prev = batch_id - 1
         needs_fine = any(o in self.outputs for o in ("user", "merchant", "pair", "matrix"))
         if needs_fine:
-            fresh = _fine_rows(batch)
+            fresh = _fine_rows(batch, timed=bool({"user", "pair", "matrix"} & set(self.outputs)))
             old = self._read("state", prev)
             state = _merge_fine(fresh if old is None else old.unionByName(fresh))
             self._write(state, "state", batch_id)
@@ -294,8 +302,3 @@ class FeatureStream:
         if available_now:
             query.awaitTermination()
         return query
-
-
-def candidate_rows(candidates: DataFrame, user_info: DataFrame) -> DataFrame:
-    """Static candidate rows with filled profile codes (repeated user_id fails)."""
-    return cleaning.candidate_pairs(candidates, user_info)

@@ -96,6 +96,16 @@ def test_hand_worked_features(spark, small):
     assert m[4]["um1"] == 1 and m[4]["r3"] == 0.0
 
 
+def test_calendar_spans_count_days(spark, scratch_dir):
+    # "1041" is a time of day but no day of the year.
+    log = [(*r[:5], "1004" if r[5] == "1041" else r[5], r[6]) for r in LOG]
+    _write_tables(scratch_dir, log, INFO, TRAIN, TEST, SAMPLES)
+    rows = queries.calendar_span_features(spark, scratch_dir).collect()
+    found = {(r["user_id"], r["merchant_id"]): (r["u11"], r["um10"]) for r in rows}
+    # May 11 to November 11, August 20 alone, October 4 to November 11, and one day at another merchant.
+    assert found == {(10, 7): (184, 184), (10, 30): (184, 0), (2, 30): (38, 38), (33, 30): (0, 0)}
+
+
 def test_time_stamp_without_leading_zero(spark, small):
     parsed = {r["time_stamp"]: (r["hour"], r["minute"]) for r in queries.parse_time_stamps(spark, small).collect()}
     assert parsed["820"] == (8, 20) and parsed["0511"] == (5, 11) and parsed["1041"] == (10, 41)
