@@ -17,6 +17,7 @@ every piece finds its place from its rank among the pieces of its length.
 
 from __future__ import annotations
 
+import json
 import zlib
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
@@ -24,6 +25,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -40,6 +42,9 @@ REMEMBERED = 1_000_000
 #: A word that stands between others when many are encoded in one call.
 BETWEEN = "\x01"
 
+#: Letters, then marks that never join with them.
+_MARKED = regex.compile(r"(\p{L}+)([^\p{L}\p{M}\p{N}\s']*)")
+
 #: Pieces of one length that are numbered in one group.
 GROUP = 100_000
 
@@ -48,6 +53,8 @@ class Encoder:
     """Token ids of whole texts as little-endian 32-bit numbers.
 
     Words of a tokenizer that drops white space are encoded once and remembered.
+    If it also keeps letters and marks apart and its tokens show where letters end,
+    a word is put together from its letters and the marks after them.
     """
 
     def __init__(self, path: str):
@@ -57,6 +64,15 @@ class Encoder:
         self.between = self._ids(BETWEEN)
         self.by_word = len(self.between) == 1 and self._ids("a\n b") == self._ids("a") + self._ids("b") != self._ids("ab")
         self.words: dict[bytes, bytes] = {}
+        suffix = json.loads(self.tokenizer.to_str())["model"].get("end_of_word_suffix")
+        self.by_part = (
+            bool(suffix)
+            and self._ids("a.") == self._ids("a") + self._ids(".")
+            and not any(_MARKED.fullmatch(t.content) for t in self.tokenizer.get_added_tokens_decoder().values())
+        )
+        if self.by_part:
+            self.last = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
+            self.last[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
@@ -65,7 +81,7 @@ class Encoder:
         found = self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
         return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
 
-    def _remember(self, words: set[bytes]) -> None:
+    def _remember_any(self, words: Iterable[bytes]) -> None:
         mark = BETWEEN.encode()
         odd = [w for w in words if mark in w]
         self.words.update(zip(odd, self._encode(odd)))
@@ -77,18 +93,51 @@ class Encoder:
             begins = [0, *(e + 1 for e in ends[:-1])]
             self.words.update((w, ids[a:b].tobytes()) for w, a, b in zip(part, begins, ends, strict=True))
 
+    def _remember_letters(self, words: list[bytes]) -> None:
+        for start in range(0, len(words), 1000):
+            part = words[start : start + 1000]
+            found = self._encode([b" ".join(part)])[0]
+            ends = (4 * np.flatnonzero(self.last[np.frombuffer(found, dtype="<u4")]) + 4).tolist()
+            if len(ends) == len(part):
+                self.words.update((w, found[a:b]) for w, a, b in zip(part, [0, *ends], ends))
+            else:  # the tokenizer's normal form of some word is not all letters
+                self._remember_any(part)
+
+    def _remember(self, words: set[bytes]) -> None:
+        if not self.by_part:
+            self._remember_any(words)
+            return
+        other, letters, marked = set(), set(), []
+        for word in words:
+            found = _MARKED.fullmatch(word.decode())
+            if not found:
+                other.add(word)
+            elif not found[2]:
+                letters.add(word)
+            else:
+                stem, marks = found[1].encode(), found[2].encode()
+                marked.append((word, stem, marks))
+                if stem not in self.words:
+                    letters.add(stem)
+                if marks not in self.words:
+                    other.add(marks)
+        self._remember_any(other)
+        self._remember_letters(list(letters))
+        self.words.update((word, self.words[stem] + self.words[marks]) for word, stem, marks in marked)
+
     def __call__(self, texts: list[bytes]) -> Iterator[bytes]:
         if not self.by_word:
             yield from self._encode(texts)
             return
         for start in range(0, len(texts), 100):
             split = [text.split() for text in texts[start : start + 100]]
-            new = {w for words in split for w in words if w not in self.words}
+            found = [list(map(self.words.get, words)) for words in split]
+            new = {w for words, ids in zip(split, found) for w, i in zip(words, ids) if i is None}
             if len(self.words) + len(new) > REMEMBERED:
-                self.words, new = {}, {w for words in split for w in words}
+                self.words = {}
             self._remember(new)
-            for words in split:
-                yield b"".join(map(self.words.__getitem__, words))
+            for words, ids in zip(split, found):
+                yield b"".join([self.words[w] if i is None else i for w, i in zip(words, ids)])
 
 
 @lru_cache(maxsize=2)

@@ -173,6 +173,21 @@ def test_packing_is_gapless_tight_and_keeps_every_id(docs, rows, nothing):
     assert packing.pack_documents(nothing, path).count() == 0
 
 
+def test_remembered_words_give_the_ids_of_whole_texts():
+    encoder = packing.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    # Made-up texts: letters that change form, marks, contractions, special tokens, odd white space.
+    texts = [
+        "One word, one Word. ONE (word) it's don't' x1 2nd.",
+        "\u0130stanbul \u039f\u0394\u039f\u03a3, e\u0301. \u00e9, \u1e9e. a\u200d. \ud55c\uad6d\uc5b4. \u00bd",
+        "x<|endoftext|>, <|startoftext|> \x01 a\x01 b\x01. \x1c ab\x1c. a\u00a0b.",
+        "", " ", ".", "word",
+    ]
+    whole = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
+    for _ in range(2):
+        found = [np.frombuffer(ids, dtype="<u4").tolist() for ids in encoder([t.encode() for t in texts])]
+        assert found == [e.ids for e in whole]
+
+
 def test_prefix_counts_match_encoding_every_prefix(docs, rows, nothing):
     path = tokenizer("byte_bpe_50k.json")
     counter, encode = token_counts.PrefixCounter(path), Tokenizer.from_file(path)
