@@ -428,12 +428,12 @@ def tree_model_train(spark: SparkSession, folder: str) -> DataFrame:
 
 def tree_model_refit(spark: SparkSession, folder: str) -> DataFrame:
     """Node table of the trees refitted for all rounds without early stopping."""
-    t = _tables(spark, folder)
-    params = trees.TreeParams()
-    labelled = tree_job.labelled_rows(t, seed=params.seed)
-    train = trees.assemble(labelled.where(F.col("subset") == "train"))
-    model = trees.fit(train, params, params.max_rounds)
-    return trees.node_table(model, spark)
+    return trees.node_table(tree_job.refit(_tables(spark, folder)), spark)
+
+
+def refit_tree_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of buying again for every test pair, by the trees refitted for all rounds."""
+    return tree_job.refit_scores(_tables(spark, folder))
 
 
 # ------------------------------------------------------- attention model
