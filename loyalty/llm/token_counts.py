@@ -104,7 +104,7 @@ class PrefixCounter:
         for part, _ in self._split("".join(" " + w for w in tidy)):
             if part[0] == SPACE:
                 counts.append(0)
-            counts[-1] += self.part_counts(part)[-1]
+            counts[-1] += self._count_part(part)
         self.words.update(zip(tidy, counts, strict=True))
         self.words.update((w, self._count_parts(" " + w)) for w in words.difference(tidy))
 
