@@ -436,6 +436,28 @@ def refit_tree_scores(spark: SparkSession, folder: str) -> DataFrame:
     return tree_job.refit_scores(_tables(spark, folder))
 
 
+def merchant_return_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """How many new buyers of each merchant are expected to buy again.
+
+    Buyers with a known outcome count as they are, the others with their tree score.
+    A pair with both counts as known; copies of a pair count once.
+    """
+    t = _tables(spark, folder)
+    pair = ["user_id", "merchant_id"]
+    known = t.raw("train_pairs").groupBy(*pair).agg(F.max("label").alias("label"))
+    scores = tree_repeat_buyer_scores(spark, folder).groupBy(*pair).agg(F.max("prob").alias("prob"))
+    rows = known.join(scores, pair, "full")
+    is_open = F.col("label").isNull()
+    counts = rows.groupBy("merchant_id").agg(
+        F.count("label").alias("known_buyers"),
+        F.count_if(F.col("label") == 1).alias("returned"),
+        F.count_if(is_open).alias("open_buyers"),
+        F.coalesce(F.sum(F.when(is_open, F.col("prob"))), F.lit(0.0)).alias("expected_returns"),
+    )
+    rate = (F.col("returned") + F.col("expected_returns")) / (F.col("known_buyers") + F.col("open_buyers"))
+    return counts.withColumn("forecast_rate", rate)
+
+
 # ------------------------------------------------------- attention model
 
 def _sequence_job(spark: SparkSession, folder: str):
@@ -463,11 +485,28 @@ def attention_score(spark: SparkSession, folder: str) -> DataFrame:
 def attention_model_train(spark: SparkSession, folder: str) -> DataFrame:
     """Shape and norm of every trained parameter of the attention model."""
     model = _sequence_job(spark, folder).model
-    rows = [
-        (name, int(v.shape[0]), int(v.shape[1]) if v.ndim > 1 else 1, float((v ** 2).sum() ** 0.5))
-        for name, v in sorted(model.params.items())
-    ]
-    return spark.createDataFrame(rows, "parameter string, rows int, cols int, l2_norm double")
+    shared = spark.createDataFrame(
+        [(name, *v.shape, float((v**2).sum() ** 0.5)) for name, v in sorted(model.params.items())],
+        "parameter string, rows bigint, cols int, l2_norm double",
+    )
+    squares = F.aggregate("vector", F.lit(0.0), lambda total, v: total + v * v)
+    users = model.vectors.agg(
+        F.lit(model.cfg.key).alias("parameter"),
+        F.count("*").alias("rows"),
+        F.lit(model.cfg.key_width).alias("cols"),
+        F.sqrt(F.sum(squares)).alias("l2_norm"),
+    )
+    return shared.unionByName(users)
+
+
+def attention_embedding_join(spark: SparkSession, folder: str) -> DataFrame:
+    """The trained vector of every logged user, with the number of rows it was trained on."""
+    return sequence_job.user_embeddings(_tables(spark, folder))
+
+
+def item_history_repeat_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of buying again for every test pair, from the items and categories its user acted on."""
+    return sequence_job.run_item_history_job(_tables(spark, folder)).test_scores
 
 
 # ------------------------------------------------------------- streaming

@@ -145,6 +145,47 @@ def model_inputs(tables: TableSet, length: int = histories.HISTORY_LENGTH) -> Da
     )
 
 
+def last_purchases(tables: TableSet, pairs: DataFrame) -> DataFrame:
+    """``pairs`` with the ``item_id, cat_id`` the user last bought from the merchant, or NULL."""
+    bought = (
+        tables.log()
+        .where(F.col("action_type") == schemas.PURCHASE)
+        .groupBy("user_id", F.col("seller_id").alias("merchant_id"))
+        .agg(F.max_by(F.struct("item_id", "cat_id"), "log_seq").alias("_last"))
+    )
+    return pairs.join(bought, ["user_id", "merchant_id"], "left").select(*pairs.columns, "_last.*")
+
+
+def item_history_inputs(tables: TableSet, length: int = histories.HISTORY_LENGTH) -> DataFrame:
+    """Candidates with gender, dense features, last purchase and item and category histories.
+
+    Items and categories are dictionary codes plus 1; 0 is padding, or no purchase.
+    """
+    log = tables.log().select("log_seq", "user_id", "item_id", "cat_id")
+    log = _encode(tables, _encode(tables, log, "item_id"), "cat_id")
+    past = histories.first_actions(
+        log, {"hist_item": F.col("item_id") + 1, "hist_cat": F.col("cat_id") + 1}, length=length
+    )
+    rows = last_purchases(tables, features.feature_matrix(tables))
+    codes = {}
+    for column, code in [("item_id", "item_code"), ("cat_id", "cat_code")]:
+        words = encoding.dictionary(dictionaries(tables), column)
+        rows = rows.join(words.select(F.col("value").alias(column), F.col("code").alias(code)), column, "left")
+        codes[code] = F.coalesce(F.col(code) + 1, F.lit(0))
+    no_history = F.array_repeat(F.lit(0), length)
+    gender = F.array_position(F.array(*schemas.GENDER_INDICATORS), 1) - 1
+    return rows.join(past, "user_id", "left").select(
+        "row_id",
+        "origin",
+        "label",
+        "user_id",
+        *(c.alias(n) for n, c in codes.items()),
+        F.when(gender < 0, schemas.GENDER_UNKNOWN).otherwise(gender).alias("gender"),
+        *(c for c in schemas.DENSE_FEATURES if c not in schemas.GENDER_INDICATORS),
+        *(F.coalesce(h, no_history).alias(h) for h in ("hist_item", "hist_cat")),
+    )
+
+
 def train_inputs(tables: TableSet) -> DataFrame:
     """Train rows of the model inputs."""
     return model_inputs(tables).where(F.col("origin") == "train")
@@ -160,9 +201,14 @@ def column_cardinality(tables: TableSet) -> DataFrame:
 
 def embedding_widths(tables: TableSet) -> DataFrame:
     """Width of each sparse feature's embedding from its training cardinality."""
+    return widths_of(train_inputs(tables))
+
+
+def widths_of(train: DataFrame) -> DataFrame:
+    """``feature, n_distinct, width`` of the sparse features over train rows."""
     from loyalty.operators.spec import cardinality, embedding_width
 
-    card = cardinality(train_inputs(tables), SPARSE_FEATURES)
+    card = cardinality(train, SPARSE_FEATURES)
     return card.select(
         F.col("column_name").alias("feature"),
         "n_distinct",
