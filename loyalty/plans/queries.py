@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from loyalty.functions.ratios import safe_ratio
 from loyalty import schemas
 from loyalty.functions import embeddings
-from loyalty.operators import cleaning, indicators, metrics, profiles, scaling, splits, trees
+from loyalty.operators import cleaning, forecast, indicators, metrics, profiles, scaling, splits, trees
 from loyalty.plans import features, sequence, sequence_job, tree_job
 from loyalty.sources import TableSet, read_table
 from loyalty.streaming import FeatureStream
@@ -357,35 +357,31 @@ def attention_pool(spark: SparkSession, folder: str) -> DataFrame:
 
 # -------------------------------------------------- approximate distincts
 
-#: Relative standard deviation of the distinct-count sketches.
-APPROX_RSD = 0.01
+#: Sketches have 2 ** SKETCH_BITS registers (about 1 % error), and stay short while a group has few values.
+SKETCH_BITS = 13
+
+
+def _approx_distincts(log: DataFrame, keys: list[str], counts: dict[str, str]) -> DataFrame:
+    sketches = {n: F.hll_sketch_agg(c, SKETCH_BITS) for n, c in counts.items()}
+    return log.groupBy(*keys).agg(*(F.hll_sketch_estimate(s).alias(n) for n, s in sketches.items()))
 
 
 def approx_user_distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Sketch-based distinct items, categories, merchants, brands per shopper."""
-    log = _clean(_tables(spark, folder))
-    return log.groupBy("user_id").agg(
-        *[F.approx_count_distinct(c, APPROX_RSD).alias(n)
-          for c, n in [("item_id", "u2"), ("cat_id", "u3"), ("merchant_id", "u4"), ("brand_id", "u5")]]
-    )
+    counts = {"u2": "item_id", "u3": "cat_id", "u4": "merchant_id", "u5": "brand_id"}
+    return _approx_distincts(_clean(_tables(spark, folder)), ["user_id"], counts)
 
 
 def approx_merchant_distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Sketch-based distinct users, items, categories, brands per merchant."""
-    log = _clean(_tables(spark, folder))
-    return log.groupBy("merchant_id").agg(
-        *[F.approx_count_distinct(c, APPROX_RSD).alias(n)
-          for c, n in [("user_id", "m2"), ("item_id", "m3"), ("cat_id", "m4"), ("brand_id", "m5")]]
-    )
+    counts = {"m2": "user_id", "m3": "item_id", "m4": "cat_id", "m5": "brand_id"}
+    return _approx_distincts(_clean(_tables(spark, folder)), ["merchant_id"], counts)
 
 
 def approx_pair_distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Sketch-based distinct items, categories, brands per pair."""
-    log = _clean(_tables(spark, folder))
-    return log.groupBy("user_id", "merchant_id").agg(
-        *[F.approx_count_distinct(c, APPROX_RSD).alias(n)
-          for c, n in [("item_id", "um2"), ("cat_id", "um3"), ("brand_id", "um4")]]
-    )
+    counts = {"um2": "item_id", "um3": "cat_id", "um4": "brand_id"}
+    return _approx_distincts(_clean(_tables(spark, folder)), ["user_id", "merchant_id"], counts)
 
 
 # ------------------------------------------------------------ boosted trees
@@ -437,25 +433,9 @@ def refit_tree_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merchant_return_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """How many new buyers of each merchant are expected to buy again.
-
-    Buyers with a known outcome count as they are, the others with their tree score.
-    A pair with both counts as known; copies of a pair count once.
-    """
-    t = _tables(spark, folder)
-    pair = ["user_id", "merchant_id"]
-    known = t.raw("train_pairs").groupBy(*pair).agg(F.max("label").alias("label"))
-    scores = tree_repeat_buyer_scores(spark, folder).groupBy(*pair).agg(F.max("prob").alias("prob"))
-    rows = known.join(scores, pair, "full")
-    is_open = F.col("label").isNull()
-    counts = rows.groupBy("merchant_id").agg(
-        F.count("label").alias("known_buyers"),
-        F.count_if(F.col("label") == 1).alias("returned"),
-        F.count_if(is_open).alias("open_buyers"),
-        F.coalesce(F.sum(F.when(is_open, F.col("prob"))), F.lit(0.0)).alias("expected_returns"),
-    )
-    rate = (F.col("returned") + F.col("expected_returns")) / (F.col("known_buyers") + F.col("open_buyers"))
-    return counts.withColumn("forecast_rate", rate)
+    """How many new buyers of each merchant are expected to buy again."""
+    known = _tables(spark, folder).raw("train_pairs")
+    return forecast.merchant_returns(known, tree_repeat_buyer_scores(spark, folder))
 
 
 # ------------------------------------------------------- attention model

@@ -162,6 +162,20 @@ def test_approximate_distinct_counts_are_close(spark):
         assert (joined[f"{c}_a"] >= 1).all()
 
 
+@pytest.mark.parametrize(
+    ("grain", "keys"), [("merchant", ["merchant_id"]), ("pair", ["user_id", "merchant_id"])]
+)
+def test_approximate_merchant_and_pair_counts_are_close(spark, grain, keys):
+    folder = data_dir("sf0.01")
+    exact = getattr(queries, f"{grain}_distinct_counts")(spark, folder).toPandas().set_index(keys)
+    approx = getattr(queries, f"approx_{grain}_distinct_counts")(spark, folder).toPandas().set_index(keys)
+    assert len(exact) == len(approx)
+    joined = exact.join(approx, rsuffix="_a")
+    for c in exact.columns:
+        err = (joined[f"{c}_a"] - joined[c]).abs() / joined[c]
+        assert (err <= 0.05).mean() >= 0.99 and err.max() <= 0.15
+
+
 def test_approximate_auc_is_close(spark):
     folder = data_dir("sf0.01")
     exact = {r["score"]: r["auc"] for r in queries.roc_auc(spark, folder).collect()}
