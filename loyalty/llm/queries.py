@@ -61,9 +61,10 @@ def mixed_sources(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def trusted_text_quality(spark: SparkSession, tables: str) -> DataFrame:
-    """Perplexity of each document under a model of documents labelled good and not toxic."""
-    trusted = _table(spark, tables, "labels").where("quality = 1 and toxic = 0")
-    return trusted_text.judge_by_trusted_text(_table(spark, tables, "documents"), trusted)
+    """Likeness of each document to those labelled good and not toxic, and its words known from toxic ones."""
+    labels = _table(spark, tables, "labels")
+    trusted, toxic = labels.where("quality = 1 and toxic = 0"), labels.where("toxic = 1")
+    return trusted_text.judge_by_trusted_text(_table(spark, tables, "documents"), trusted, toxic)
 
 
 def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:

@@ -233,3 +233,16 @@ def test_trusted_text_tells_noise_from_prose(spark, docs, nothing):
     assert trusted_text.judge_by_trusted_text(nothing, docs).count() == 0
     table = trusted_text.kneser_ney(np.random.default_rng(0).integers(0, 4, (5, 5, 5)))
     assert np.allclose(table.sum(axis=-1), 1)
+
+
+def test_a_few_abusive_words_in_prose_are_noticed(spark):
+    rng = random.Random(8)
+    # Made-up prose; "nitwit" and "oaf" stand for abuse.
+    texts = [words(rng, 120, 400) for _ in range(400)]
+    for i in range(300, 400):
+        texts[i] = texts[i].replace(" ", f" {rng.choice(['Nitwit,', 'oaf.'])} ", 2)
+    made = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    trusted, toxic = made.where("doc_id < 200"), made.where("doc_id >= 350")
+    found = trusted_text.judge_by_trusted_text(made, trusted, toxic).toPandas().set_index("doc_id")["kept"]
+    # Documents 200 to 349 are in neither list.
+    assert found[200:300].mean() > 0.9 and not found[300:350].any()
