@@ -1,15 +1,17 @@
 """Log-probabilities of texts under a small neural language model.
 
-The model predicts a *unit* from the two units before it.  Frequent words and the
-end of a text are units of their own; all other words share the unit of their
-ending, and inside it a word's probability follows from its count.  So the
-probabilities of all words add up to one, for any vocabulary.
-
-The unit model is log-bilinear: each earlier unit contributes a vector, and
-their sum is multiplied with the vectors of all units.  It is trained with
-noise-contrastive estimation on the counts of all runs of three units in the
-corpus, a table bounded by the number of units.  One batch of matrix products
-then gives the normalised log-probabilities for every context.
+The model predicts a *unit* from the two units before it.  Every word that occurs
+often enough to learn from is a unit of its own, and so is the end of a text; all
+other words share the unit of their ending, and inside it a word's probability
+follows from its count.  So the probabilities of all words add up to one, for any
+vocabulary.
+
+The unit model is log-bilinear: each earlier unit contributes a vector, and their
+sum is multiplied first with the vectors of classes of units, then with those of
+the units in one class.  With about as many classes as units in a class, exact
+probabilities stay cheap for many units.  Both steps are trained with
+noise-contrastive estimation on all tokens: every task trains on its own share of
+the texts, and the changes are averaged.
 
 Word counts cover the whole training text.  The most frequent words are sent to
 all tasks; occurrences of the others are joined with their counts.
@@ -30,9 +32,20 @@ from pyspark.sql import functions as F
 from loyalty.llm.words import encoded, hashes, slices
 from loyalty.session import reliable_checkpoint
 
-#: Units: the end of a text, frequent words, and endings of all other words.
-WORDS, ENDINGS = 63, 64
-UNITS = 1 + WORDS + ENDINGS
+#: Occurrences from which on a word is a unit of its own, and units of all other words.
+OFTEN, ENDINGS = 20, 64
+
+#: Numbers in the vector of a unit; one more is its bias.
+WIDTH = 24
+
+#: Tokens that a task trains on at least, if there are as many, and steps of 2,048 tokens for small texts.
+SHARD, STEPS, BATCH = 1_000_000, 500, 2048
+
+#: Rows of vectors that are sent and averaged together.
+BLOCK = 1024
+
+#: Times that the changes of all tasks are averaged.
+ROUNDS = 3
 
 #: Words whose counts are sent to all tasks.
 BROADCAST_WORDS = 1 << 18
@@ -58,23 +71,124 @@ class Tokens:
         self.hashes = hashes(words).view(np.int64)
         self.endings = np.fromiter((zlib.crc32(w[-3:]) % ENDINGS for w in words), dtype=np.int32, count=len(words))
 
-    def units(self, frequent: np.ndarray) -> np.ndarray:
-        """The unit of every vocabulary word, given the sorted hashes of frequent words."""
-        found = 1 + WORDS + self.endings
-        if frequent.size:
-            at = np.searchsorted(frequent, self.hashes) % frequent.size
-            found = np.where(frequent[at] == self.hashes, 1 + at, found)
-        found[0] = 0
-        return found.astype(np.int64)
-
-    def contexts(self, units: np.ndarray) -> np.ndarray:
-        """Number of the run of two units before every token; ends stand before a text."""
-        row = np.concatenate([[0, 0], units[self.tokens]])
+    def runs(self, units: Units) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The two units before every token, and its own; ends stand before a text."""
+        own = units.of(self)[self.tokens]
+        row = np.concatenate([[units.end, units.end], own])
         first, second = row[:-2].copy(), row[1:-1].copy()
         starts = np.cumsum(self.sizes) - self.sizes
-        first[starts] = second[starts] = 0
-        first[(starts + 1)[self.sizes > 1]] = 0
-        return first * UNITS + second
+        first[starts] = second[starts] = units.end
+        first[(starts + 1)[self.sizes > 1]] = units.end
+        return first, second, own
+
+
+class Units:
+    """Units numbered from the most frequent on, in classes of neighbouring numbers.
+
+    ``words`` are sorted hashes with counts ``n``; ``ends`` and ``others`` count the
+    ends of texts and the words of each ending that are no units.
+    """
+
+    def __init__(self, words: np.ndarray, n: np.ndarray, ends: int, others: np.ndarray):
+        self.words = words
+        times = np.concatenate([[ends], others, n]) + 1.0
+        order = np.argsort(-times, kind="stable")
+        self.numbers = np.empty(times.size, dtype=np.int64)
+        self.numbers[order] = np.arange(times.size)
+        self.end, self.endings = int(self.numbers[0]), self.numbers[1 : 1 + ENDINGS]
+        self.size, self.share = times.size, times[order] / times.sum()
+        self.members = int(np.ceil(np.sqrt(times.size)))
+        self.classes = -(-times.size // self.members)
+        self.class_share = np.add.reduceat(self.share, np.arange(self.classes) * self.members)
+
+    def of(self, tokens: Tokens) -> np.ndarray:
+        """The unit of every word in the vocabulary of ``tokens``."""
+        found = self.endings[tokens.endings]
+        if self.words.size:
+            at = np.searchsorted(self.words, tokens.hashes) % self.words.size
+            found = np.where(self.words[at] == tokens.hashes, self.numbers[1 + ENDINGS + at], found)
+        found[0] = self.end
+        return found
+
+    def start(self, seed: int = 0) -> np.ndarray:
+        """Vectors before training, which give every unit its share in any context.
+
+        The rows are all units as the first and as the second one before, all units
+        as the next one, and all classes.  The last column is the bias.
+        """
+        rows = np.random.default_rng(seed).normal(0, 0.1, (3 * self.size + self.classes, WIDTH + 1))
+        rows[: self.size, -1], rows[self.size : 2 * self.size, -1] = 1, 0
+        rows[2 * self.size :, :-1] = 0
+        inside = self.share / self.class_share[np.arange(self.size) // self.members]
+        rows[2 * self.size :, -1] = np.log(np.concatenate([inside, self.class_share]))
+        return rows.astype(np.float32)
+
+    def log_probabilities(self, rows: np.ndarray, first: np.ndarray, second: np.ndarray, own: np.ndarray) -> np.ndarray:
+        """Natural log-probability of every unit ``own`` after the two before it."""
+        found = np.empty(own.size)
+        out, classes = rows[2 * self.size : 3 * self.size], rows[3 * self.size :]
+
+        def chosen(scores: np.ndarray, which: np.ndarray) -> np.ndarray:
+            top = scores.max(axis=1)
+            return scores[np.arange(which.size), which] - top - np.log(np.exp(scores - top[:, None]).sum(axis=1))
+
+        for start in range(0, own.size, 1 << 14):
+            part = slice(start, start + (1 << 14))
+            context = rows[first[part]] + rows[self.size + second[part]]
+            group, member = np.divmod(own[part], self.members)
+            log = chosen(context @ classes.T, group)
+            order = np.argsort(group, kind="stable")
+            for at in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
+                begin = group[at[0]] * self.members
+                log[at] += chosen(context[at] @ out[begin : begin + self.members].T, member[at])
+            found[part] = log
+        return found
+
+
+class Trainer:
+    """Noise-contrastive training of a copy of the vectors, with Adagrad steps for each row."""
+
+    def __init__(self, units: Units, rows: np.ndarray, seed: int):
+        self.units, self.rows, self.rng = units, rows.copy(), np.random.default_rng(seed)
+        self.slopes = np.full(len(rows), 1e-6, dtype=np.float32)
+        self.uses = np.zeros(len(rows), dtype=np.int64)
+        self.upto = np.concatenate([[0], np.cumsum(units.share)])
+        inside = units.share / units.class_share[np.arange(units.size) // units.members]
+        self.inside, self.outside = (np.log(s).astype(np.float32) for s in (inside, units.class_share))
+
+    def _move(self, at: np.ndarray, slopes: np.ndarray, rate: float) -> None:
+        order = np.argsort(at, kind="stable")
+        starts = np.flatnonzero(np.diff(at[order], prepend=-1))
+        rows, total = at[order][starts], np.add.reduceat(slopes[order], starts, axis=0)
+        self.slopes[rows] += np.square(total).mean(axis=1)
+        self.rows[rows] -= rate * total / np.sqrt(self.slopes[rows])[:, None]
+        self.uses[rows] += np.diff(starts, append=at.size)
+
+    def learn(self, first: np.ndarray, second: np.ndarray, own: np.ndarray, rate: float = 0.05) -> None:
+        """One step on a batch: observed units are told from units drawn by their share."""
+        u, many, few = self.units, 64, 8
+        group = own // u.members
+        context = self.rows[first] + self.rows[u.size + second]
+        classes = self.rng.choice(u.classes, many, p=u.class_share)
+        low, high = self.upto[group * u.members], self.upto[np.minimum((group + 1) * u.members, u.size)]
+        drawn = np.searchsorted(self.upto, low[:, None] + self.rng.random((own.size, few)) * (high - low)[:, None], side="right") - 1
+        drawn = np.clip(drawn, (group * u.members)[:, None], np.minimum((group + 1) * u.members, u.size)[:, None] - 1)
+        units = np.concatenate([own[:, None], drawn], axis=1)
+
+        def slope(scores: np.ndarray) -> np.ndarray:
+            return 1 / (1 + np.exp(-np.clip(scores, -30, 30)))
+
+        vectors = self.rows[2 * u.size + units]
+        inner = slope(np.matmul(vectors, context[:, :, None])[:, :, 0] - self.inside[units] - np.float32(np.log(few)))
+        inner[:, 0] -= 1
+        own_class, other = self.rows[3 * u.size + group], self.rows[3 * u.size + classes]
+        seen = slope((context * own_class).sum(axis=1) - self.outside[group] - np.float32(np.log(many))) - 1
+        noise = slope(context @ other.T - self.outside[classes] - np.float32(np.log(many)))
+        back = np.matmul(inner[:, None], vectors)[:, 0] + seen[:, None] * own_class + noise @ other
+        back[:, -1] = 0
+        self._move(np.concatenate([first, u.size + second]), np.concatenate([back, back]), rate)
+        self._move(2 * u.size + units.ravel(), (inner[:, :, None] * context[:, None]).reshape(-1, WIDTH + 1), rate)
+        self._move(3 * u.size + np.concatenate([group, classes]), np.concatenate([seen[:, None] * context, noise.T @ context]), rate)
 
 
 def _gather(docs: DataFrame, task, schema: str) -> DataFrame:
@@ -116,47 +230,58 @@ def most_frequent(counts: DataFrame, limit: int = BROADCAST_WORDS) -> tuple[np.n
     return words[order], n[order]
 
 
-def train_units(runs: np.ndarray, n: np.ndarray, width: int = 24, steps: int = 3000, seed: int = 0) -> np.ndarray:
-    """Natural log-probability of each unit after each run of two, shape (UNITS**2, UNITS).
+def train_units(docs: DataFrame, units: Units, tokens: int) -> np.ndarray:
+    """Vectors of all units after training on every text of ``docs``, which has ``tokens`` tokens.
 
-    ``runs`` numbers runs of three units and ``n`` counts them.  Batches are
-    drawn by count; in each, the observed units are told from units drawn from
-    the overall distribution (noise-contrastive estimation, Adam).
+    Each task takes the vectors of the round before, learns from its own texts and
+    returns the rows it changed; a row moves by the mean change, weighted by use.
+    Texts are dealt to the rounds.  Small texts are read several times in one task.
+    Changes travel as 16-bit numbers, many rows at once, since every task sends its
+    whole vocabulary.
     """
-    rng, batch, noise = np.random.default_rng(seed), 2048, 64
-    share = np.bincount(runs % UNITS, weights=n, minlength=UNITS) + 1.0
-    share /= share.sum()
-    old, new, out = (rng.normal(0, 0.1, (UNITS, width)) for _ in range(3))
-    bias = np.log(share)
-    weights = [old, new, out, bias]
-    moments = [(np.zeros_like(w), np.zeros_like(w)) for w in weights]
-    known = np.log(noise * share)
-    upto = np.cumsum(n, dtype=np.float64)
-    for step in range(1, steps + 1 if len(runs) else 1):
-        run = runs[np.minimum(np.searchsorted(upto, rng.random(batch) * upto[-1], side="right"), len(runs) - 1)]
-        a, b, c = run // UNITS**2, run // UNITS % UNITS, run % UNITS
-        drawn = rng.choice(UNITS, noise, p=share)
-        context = old[a] + new[b]
-        seen = (context * out[c]).sum(1) + bias[c] - known[c]
-        other = context @ out[drawn].T + bias[drawn] - known[drawn]
-        # Slopes of the loss: observed units should score high, noise low.
-        seen, other = (1 / (1 + np.exp(-seen)) - 1) / batch, 1 / (1 + np.exp(-other)) / batch
-        to_context = seen[:, None] * out[c] + other @ out[drawn]
-        slopes = [np.zeros_like(w) for w in weights]
-        np.add.at(slopes[0], a, to_context)
-        np.add.at(slopes[1], b, to_context)
-        np.add.at(slopes[2], c, seen[:, None] * context)
-        np.add.at(slopes[2], drawn, other.T @ context)
-        np.add.at(slopes[3], c, seen)
-        np.add.at(slopes[3], drawn, other.sum(0))
-        rate = 0.02 * (1 - step / (steps + 1))
-        for w, g, (m, v) in zip(weights, slopes, moments):
-            m += 0.1 * (g - m)
-            v += 0.001 * (g * g - v)
-            w -= rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
-    scores = (old[:, None] + new[None]).reshape(-1, width) @ out.T + bias
-    top = scores.max(axis=1, keepdims=True)
-    return scores - top - np.log(np.exp(scores - top).sum(axis=1, keepdims=True))
+    rows = units.start()
+    shards = min(max(1, tokens // SHARD), docs.rdd.getNumPartitions())
+    rounds = ROUNDS if shards > 1 else 1
+    passes = max(1, -(-STEPS * BATCH // max(tokens, 1)))
+
+    def mean(sent: pa.Table) -> pa.Table:
+        total, uses = np.zeros((BLOCK, WIDTH + 1)), np.zeros(BLOCK)
+        for at, n, change in zip(*(sent[c] for c in ("at", "n", "change"))):
+            at, n = np.frombuffer(at.as_py(), "<i2"), np.frombuffer(n.as_py(), "<i4")
+            total[at] += n[:, None] * np.frombuffer(change.as_py(), "<f2").reshape(-1, WIDTH + 1).astype(np.float64)
+            uses[at] += n
+        total = (total / np.maximum(uses, 1)[:, None]).astype("<f4")
+        return pa.table({"block": sent["block"][:1], "change": pa.array([total.tobytes()], pa.binary())})
+
+    for turn in range(rounds if tokens else 0):
+        sent = docs.sparkSession.sparkContext.broadcast((units, rows))
+
+        def task(batches: Iterable[pa.RecordBatch], sent=sent, turn=turn) -> Iterator[pa.RecordBatch]:
+            units, rows = sent.value
+            trainer = Trainer(units, rows, turn)
+            for batch in slices(batches):
+                runs = Tokens(batch).runs(units)
+                for _ in range(passes):
+                    order = trainer.rng.permutation(runs[0].size)
+                    for start in range(0, order.size, BATCH):
+                        trainer.learn(*(r[order[start : start + BATCH]] for r in runs))
+            used = np.flatnonzero(trainer.uses)
+            change = (trainer.rows[used] - rows[used]).astype("<f2")
+            for at in np.split(np.arange(used.size), np.flatnonzero(np.diff(used // BLOCK)) + 1):
+                if at.size:
+                    packed = (used[at] % BLOCK).astype("<i2"), trainer.uses[used[at]].astype("<i4"), change[at]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([used[at[0]] // BLOCK]), *(pa.array([c.tobytes()], pa.binary()) for c in packed)],
+                        names=["block", "at", "n", "change"],
+                    )
+
+        part = docs.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == turn).select("text").coalesce(shards)
+        found = part.mapInArrow(task, "block long, at binary, n binary, change binary")
+        table = found.groupBy("block").applyInArrow(mean, "block long, change binary").toArrow()
+        for block, change in zip(table["block"].to_pylist(), table["change"].to_pylist()):
+            moved = rows[block * BLOCK : (block + 1) * BLOCK]
+            moved += np.frombuffer(change, "<f4").reshape(-1, WIDTH + 1)[: len(moved)]
+    return rows
 
 
 def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -173,31 +298,26 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     learn = rows.where(~F.col("held_out"))
     counts = reliable_checkpoint(word_counts(learn))
     words, n = most_frequent(counts)
-    order = np.lexsort((words, -n))
-    frequent = np.sort(words[[i for i in order[: WORDS + 1] if words[i] != END][:WORDS]])
-
-    def runs(tokens: Tokens, _) -> pa.RecordBatch:
-        units = tokens.units(frequent)
-        found, n = np.unique(tokens.contexts(units) * UNITS + units[tokens.tokens], return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], names=["run", "n"])
-
-    seen = _gather(learn.select("text"), runs, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
-    seen = seen.toArrow().sort_by("run")
-    table = (train_units(seen["run"].to_numpy(), seen["n"].to_numpy()) / np.log(10)).astype(np.float32)
-
+    often = (n >= OFTEN) & (words != END)
+    frequent = words[often]
+    own = spark.createDataFrame(pa.table({"word": pa.array(np.append(frequent, END))}))
+    others = counts.join(own, "word", "left_anti")
     shared = np.zeros((2, ENDINGS))
-    sums = counts.where(~F.col("word").isin([END, *frequent.tolist()])).groupBy("ending")
-    for r in sums.agg(F.sum("n").alias("n"), F.count("n").alias("v")).collect():
+    for r in others.groupBy("ending").agg(F.sum("n").alias("n"), F.count("n").alias("v")).collect():
         shared[:, r["ending"]] = r["n"], r["v"]
     totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-    # A word's share of its unit, one added to each word and one word left for unseen ones.
-    inside = np.concatenate([np.zeros(1 + WORDS), np.log10(shared.sum(axis=0) + 1)])
     ends = learn.count()
-    model = spark.sparkContext.broadcast((words, n, frequent, table.ravel(), inside))
+    units = Units(frequent, n[often], ends, shared[0])
+    vectors = train_units(learn, units, totals[0])
+    # A word's share of its unit, one added to each word and one word left for unseen ones.
+    inside = np.zeros(units.size)
+    inside[units.endings] = np.log10(shared.sum(axis=0) + 1)
+    several = np.zeros(units.size, dtype=bool)
+    several[units.endings] = True
+    model = spark.sparkContext.broadcast((words, n, units, vectors, inside, several))
 
     def score(tokens: Tokens, batch: pa.RecordBatch) -> pa.RecordBatch:
-        words, n, frequent, table, inside = model.value
-        units = tokens.units(frequent)
+        words, n, units, vectors, inside, several = model.value
         times = np.zeros(tokens.hashes.size, dtype=np.int64)
         if words.size:
             at = np.searchsorted(words, tokens.hashes) % words.size
@@ -206,8 +326,9 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
         log = np.log10(times + 1.0)
         row = tokens.tokens
         starts = np.cumsum(tokens.sizes) - tokens.sizes
-        by_unit = table[tokens.contexts(units) * UNITS + units[row]] - inside[units][row]
-        by_unit = by_unit + np.where(units > WORDS, log, 0.0)[row]
+        runs = tokens.runs(units)
+        by_unit = units.log_probabilities(vectors, *runs) / np.log(10) - inside[runs[2]]
+        by_unit += np.where(several[runs[2]], log[row], 0.0)
         rare = (times == 0)[row]
         offsets = np.concatenate([[0], np.cumsum(np.add.reduceat(rare, starts, dtype=np.int64))])
         return pa.RecordBatch.from_arrays(

@@ -246,3 +246,15 @@ def test_a_few_abusive_words_in_prose_are_noticed(spark):
     found = trusted_text.judge_by_trusted_text(made, trusted, toxic).toPandas().set_index("doc_id")["kept"]
     # Documents 200 to 349 are in neither list.
     assert found[200:300].mean() > 0.9 and not found[300:350].any()
+
+
+def test_language_model_learns_from_many_words(spark):
+    rng = random.Random(9)
+    # Made-up texts: 300 words of one ending, each of which always comes before the same other one.
+    texts = []
+    for _ in range(400):
+        firsts = [rng.randrange(150) for _ in range(40)]
+        texts.append(" ".join(f"{k}first {k}then" for k in firsts).replace("first", "xyz").replace("then", "-xyz"))
+    made = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = language_model.score_documents(made, F.col("doc_id") % 5 == 0).where("held_out").toPandas()
+    assert found["score"].sum() > found["base_score"].sum() + 0.3 * found["n_tokens"].sum()
