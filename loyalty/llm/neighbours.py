@@ -34,7 +34,7 @@ class Forest:
     def __init__(self, sample: np.ndarray, trees: int = 4, levels: int = 5, seed: int = 0):
         rng, width = np.random.default_rng(seed), sample.shape[1]
         self.trees, self.levels = trees, levels
-        self.directions, self.cuts = [], []
+        self.directions, self.cuts, self.sizes = [], [], []
         for _ in range(trees):
             directions = rng.standard_normal((width, levels))
             directions /= np.linalg.norm(directions, axis=0)
@@ -45,6 +45,7 @@ class Forest:
                 leaf = 2 * leaf + (at[:, level] > cuts[-1][leaf])
             self.directions.append(directions)
             self.cuts.append(cuts)
+            self.sizes.append(np.bincount(leaf, minlength=1 << levels).tolist())
 
     def leaves(self, vectors: np.ndarray) -> np.ndarray:
         """The leaf of every vector in every tree, numbered over the forest."""
@@ -56,12 +57,15 @@ class Forest:
             found[:, tree] = leaf + (tree << self.levels)
         return found
 
-    def search(self, query: np.ndarray, share: float) -> list[int]:
-        """The nearest leaves of the forest, nearest first, up to ``share`` of all."""
+    def search(self, query: np.ndarray, share: float, least: int) -> list[int]:
+        """The nearest leaves of the forest, nearest first, up to ``share`` of all.
+
+        More are taken until those of one tree hold ``least`` vectors of the sample.
+        """
         at = [(query @ d).tolist() for d in self.directions]
         queue, found = [(0.0, tree, 0, 0) for tree in range(self.trees)], []
-        wanted = int(np.ceil(share * (self.trees << self.levels)))
-        while queue and len(found) < wanted:
+        wanted, held = int(np.ceil(share * (self.trees << self.levels))), [0] * self.trees
+        while queue and (len(found) < wanted or max(held) < least):
             far, tree, level, node = heapq.heappop(queue)
             while level < self.levels:
                 margin = at[tree][level] - self.cuts[tree][level][node]
@@ -70,6 +74,7 @@ class Forest:
                 heapq.heappush(queue, (far + margin * margin, tree, level, near ^ 1))
                 node = near
             found.append(int(node) + (tree << self.levels))
+            held[tree] += self.sizes[tree][node]
         return found
 
 
@@ -113,7 +118,6 @@ def nearest_neighbours(
     part = usable.where(F.pmod(F.xxhash64("vec_id"), F.lit(1 << 30)) < int((1 << 30) * min(1.0, SAMPLE / total)))
     sample = _vectors((part if part.limit(1).count() else usable.limit(1)).select("embedding").toArrow()["embedding"].combine_chunks())
     forest = spark.sparkContext.broadcast(Forest(sample, trees, levels, seed))
-    share = 1.0 if total < 50 * k else share
     # Of equal vectors only the smallest ids can be among the nearest.
     copies = Window.partitionBy("embedding").orderBy("vec_id")
     index = usable.withColumn("_n", F.row_number().over(copies)).where(F.col("_n") <= k + 1).drop("_n")
@@ -138,7 +142,7 @@ def nearest_neighbours(
 
     typed = f"vec_id {kind}, embedding {vectors.schema['embedding'].dataType.simpleString()}, _leaves array<long>"
     rows = index.mapInArrow(sort(lambda v: forest.value.leaves(v).tolist()), typed)
-    asks = asked.mapInArrow(sort(lambda v: [forest.value.search(q, share) for q in v]), typed)
+    asks = asked.mapInArrow(sort(lambda v: [forest.value.search(q, share, k + 1) for q in v]), typed)
     a, b = (total >> levels) // BLOCK + 1, int(many * share) // BLOCK + 1
     keys = ["leaf", "_a", "_b"]
 

@@ -41,6 +41,17 @@ def test_few_vectors_return_all_others(spark):
     assert neighbours.nearest_neighbours(vectors.where("false"), vectors).count() == 0
 
 
+def test_few_vectors_are_searched_by_the_given_share(spark):
+    points = np.random.default_rng(2).normal(size=(200, 16))
+    vectors = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], SCHEMA)
+    found = neighbours.nearest_neighbours(vectors, vectors, k=5, share=0.02).toPandas()
+    scores = points @ points.T
+    np.fill_diagonal(scores, -np.inf)
+    best = np.argsort(-scores, axis=1)[:, :5]
+    hits = sum(v in best[q] for q, v in zip(found["query_id"], found["vec_id"]))
+    assert len(found) == 1000 and hits < 1000
+
+
 def test_marked_turns_can_be_read_back():
     rng = random.Random(0)
     parts = ["\\", "###", " ", "</turn>", "</turn>\n", ": ", "<", "/turn>", "a", "\n", "#", "é", ":"]
