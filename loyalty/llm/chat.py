@@ -7,9 +7,10 @@ span of the new turn.  If an output does not begin with the one before, the
 template rewrites history, and the place where they part is reported.  Rendering
 a turn once more with a marker for its text shows where the text itself lies.
 
-Long conversations are rendered over a moving context of turns; the joined spans
-must then equal the whole conversation rendered at once, or else every prefix is
-rendered in full.
+A template that formats a turn without regard to those long before it can be
+declared so; long conversations are then rendered over a moving context of turns,
+which takes less time.  The joined spans must equal the whole conversation rendered
+at once, or else every prefix is rendered in full.
 """
 
 from __future__ import annotations
@@ -37,7 +38,7 @@ START, COLON, END = "### ", ": ", "</turn>\n"
 #: A private-use character that stands for a text while its place is sought.
 MARKER = ""
 
-#: Turns that are rendered before a new one in long conversations.
+#: Turns that are rendered before a new one by :func:`marked_turns`, which formats each turn by itself.
 CONTEXT = 16
 
 _CONTROL = re.compile(r"###|</turn>")
@@ -112,20 +113,24 @@ def _successive(turns: list[Turn], render: Render, context: int) -> Rendering:
     return Rendering(output, spans, texts, rewritten)
 
 
-def render_conversation(turns: list[Turn], render: Render = marked_turns, context: int = CONTEXT) -> Rendering:
+def render_conversation(turns: list[Turn], render: Render = marked_turns, context: int | None = None) -> Rendering:
     """Render ``turns`` and locate each turn and its text in the output.
 
     ``rewritten_at`` is the first turn that changed what was rendered before it.
-    A text that the template leaves out has an empty span.
+    A text that the template leaves out has an empty span.  ``context`` declares
+    that a turn's output depends on no more than so many turns before it.
     """
-    found = _successive(turns, render, context)
-    if len(turns) > context and found.formatted != render(turns):
+    found = _successive(turns, render, len(turns) if context is None else context)
+    if context is not None and len(turns) > context and found.formatted != render(turns):
         found = _successive(turns, render, len(turns))
     return found
 
 
 def format_conversations(
-    conversations: DataFrame, render: Render = marked_turns, trained_role: str = "assistant"
+    conversations: DataFrame,
+    render: Render = marked_turns,
+    trained_role: str = "assistant",
+    context: int | None = None,
 ) -> DataFrame:
     """One row per conversation of a table ``conv_id, turn, role, text``.
 
@@ -133,12 +138,12 @@ def format_conversations(
     spans are the character ranges (``start``, ``end``) of the texts of
     ``trained_role``.  Turns come by ``turn``, then role and text; repeated rows
     are turns of their own.  Null roles and texts count as empty, and rows with a
-    null id form one conversation.
+    null id form one conversation.  ``context`` is that of :func:`render_conversation`.
     """
 
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def formatted(groups: list[tuple[object, list[Turn]]]) -> pa.RecordBatch:
-            found = [render_conversation(turns, render) for _, turns in groups]
+            found = [render_conversation(turns, render, context) for _, turns in groups]
             spans = [
                 [{"start": a, "end": b} for t, (a, b) in zip(turns, f.texts) if t.role == trained_role]
                 for (_, turns), f in zip(groups, found)
@@ -209,7 +214,7 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
             )
 
     kind = conversations.schema["conv_id"].dataType.simpleString()
-    return format_conversations(conversations).mapInArrow(
+    return format_conversations(conversations, context=CONTEXT).mapInArrow(
         task,
         f"conv_id {kind}, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,"
         " formatted_chars long",

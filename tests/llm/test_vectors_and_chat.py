@@ -74,6 +74,18 @@ def test_a_template_that_rewrites_history_is_noticed():
     assert found.rewritten_at == 1 and found.formatted == last_only(turns)
 
 
+def test_long_conversations_are_rendered_from_their_first_turn():
+    def strict(turns):
+        if turns[0].role != "system":
+            raise ValueError("the first turn must be the system's")
+        # The rules are left out while turn 20 is the last one.
+        return "".join(f"[{t.text}]" for t in turns[len(turns) == 20 :])
+
+    turns = [chat.Turn("system", "rules"), *(chat.Turn("user", f"t{i}") for i in range(29))]
+    found = chat.render_conversation(turns, strict)
+    assert found.formatted == strict(turns) and found.rewritten_at == 19
+
+
 def test_conversations_keep_odd_rows(spark):
     rows = [(1, 1, "assistant", "yes"), (1, 0, "user", None), (None, 0, None, "x"), (1, 1, "assistant", "yes")]
     made = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
