@@ -1,7 +1,7 @@
 """The corpus operators applied to whole tables.
 
 Every function takes a session and the folder of the tables (``documents``,
-``labels`` and ``embeddings`` as Parquet) and returns one row per document,
+``labels``, ``benchmark`` and ``embeddings`` as Parquet) and returns one row per document,
 vector or piece, with digests in place of long texts.  Tokenizer files are looked
 for in ``tokenizers``, by default the folder that ``TOKENIZER_DIR`` names.
 """
@@ -20,11 +20,15 @@ from loyalty.llm import (
     packing,
     quality_votes,
     repeated_passages,
+    resampling,
+    sharding,
     simhash,
     token_counts,
     trusted_text,
+    vector_codes,
 )
 from loyalty.llm.words import single_spaced
+from loyalty.session import reliable_checkpoint
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -95,3 +99,30 @@ def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     groups = simhash.near_duplicate_groups(_table(spark, tables, "documents"), shingle=3, radius=3)
     digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
     return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def documents_like_benchmark(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's likeness to the benchmark texts, and its rank if it is in the quarter drawn by it."""
+    return resampling.rank_documents(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"), percent=25)
+
+
+def compressed_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Four-byte code of every vector, its error, and the error of all vectors with its label."""
+    vectors = _table(spark, tables, "embeddings")
+    codes, codebooks = vector_codes.compress_vectors(vectors, ["vec_id", "label"])
+    codes = reliable_checkpoint(codes)
+    labels = codes.groupBy("label").agg(F.sum("error").alias("label_error"))
+    return codes.alias("a").join(labels.alias("b"), F.expr("a.label <=> b.label")).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(vector_codes.codebook_digest(codebooks)).alias("codebooks_sha256"),
+    )
+
+
+def sharded_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Shard and slot of each document, for eight shards of nearly equal size."""
+    columns = {"doc_id": F.col("doc_id"), "text_crc32": F.crc32(F.coalesce(F.col("text"), F.lit("")))}
+    placed = sharding.assign_shards(_table(spark, tables, "documents"), columns, shards=8)
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )

@@ -57,3 +57,11 @@ def single_spaced(text: Column) -> Column:
 def row_key(*columns: str) -> Column:
     """64-bit key of a row: rows equal in ``columns`` share it."""
     return F.xxhash64(*columns)
+
+
+def free_name(name: str, columns: list[str]) -> str:
+    """``name``, after as many underscores as it takes to differ from all ``columns``."""
+    taken = {c.lower() for c in columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name
