@@ -136,8 +136,8 @@ class Blocks:
         return counts, sums
 
 
-#: What a chunk stores of the blocks of each part.
-STORED = ("order", "values", "low", "high", "sums")
+#: What a chunk stores of the blocks of each part, and in which type of number.
+STORED = {"order": "<i4", "values": "<i4", "low": "<i4", "high": "<i4", "sums": "<i8"}
 
 
 def store_blocks(vectors: DataFrame, columns: Sequence[str], parts: int) -> DataFrame:
@@ -157,7 +157,7 @@ def store_blocks(vectors: DataFrame, columns: Sequence[str], parts: int) -> Data
                     for name in STORED:
                         stored[name].append(order if name == "order" else getattr(blocks, name))
                 rows = pa.ListArray.from_arrays(pa.array([0, chunk.num_rows], pa.int32()), chunk.column("row"))
-                packed = [pa.array([np.stack(stored[name]).astype("<i8").tobytes()]) for name in STORED]
+                packed = [pa.array([np.stack(stored[name]).astype(kind).tobytes()]) for name, kind in STORED.items()]
                 yield pa.RecordBatch.from_arrays([rows, *packed], names=["rows", *STORED])
 
     given = vectors.select(F.struct(*columns).alias("row"), F.col("embedding").alias("vector"))
@@ -166,7 +166,7 @@ def store_blocks(vectors: DataFrame, columns: Sequence[str], parts: int) -> Data
 
 
 def _load(batch: pa.RecordBatch, row: int, n: int, parts: int) -> Iterator[tuple[np.ndarray, Blocks]]:
-    stored = {name: np.frombuffer(batch.column(name)[row].as_py(), dtype="<i8") for name in STORED}
+    stored = {name: np.frombuffer(batch.column(name)[row].as_py(), kind).astype(np.int64) for name, kind in STORED.items()}
     starts = np.arange(0, n, BLOCK)
     order = stored.pop("order").reshape(parts, n)
     shapes = {name: a.reshape(parts, n if name == "values" else len(starts), -1) for name, a in stored.items()}
