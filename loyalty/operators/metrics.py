@@ -32,7 +32,7 @@ def _long_scores(df: DataFrame, score_cols: Sequence[str], label: str) -> DataFr
     )
 
 
-def _auc_from_counts(counts: DataFrame, group: str, order: str, num_partitions: int) -> DataFrame:
+def auc_from_counts(counts: DataFrame, group: str, order: str, num_partitions: int) -> DataFrame:
     """AUC per ``group`` from rows ``group, order, pos, neg`` (``order`` unique per group)."""
     ranged = counts.repartitionByRange(num_partitions, group, order).withColumn(
         "_pid", F.spark_partition_id()
@@ -85,7 +85,7 @@ def roc_auc(
     counts = _long_scores(df, score_cols, label).groupBy("score", "s").agg(
         F.count_if(F.col("_y") == 1).alias("pos"), F.count_if(F.col("_y") == 0).alias("neg")
     )
-    return _every_score(_auc_from_counts(counts, "score", "s", n), score_cols)
+    return _every_score(auc_from_counts(counts, "score", "s", n), score_cols)
 
 
 def approx_roc_auc(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from loyalty.functions.ratios import safe_ratio
 from loyalty import schemas
 from loyalty.functions import embeddings
-from loyalty.operators import cleaning, forecast, indicators, metrics, profiles, scaling, splits, trees
+from loyalty.operators import cleaning, forecast, importance, indicators, metrics, profiles, scaling, splits, trees
 from loyalty.plans import features, sequence, sequence_job, tree_job
 from loyalty.sources import TableSet, read_table
 from loyalty.streaming import FeatureStream
@@ -422,6 +422,13 @@ def tree_model_train(spark: SparkSession, folder: str) -> DataFrame:
     return nodes.where(F.col("tree") < run.best)
 
 
+def tree_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """Validation AUC that the kept trees lose when one input's values are scrambled."""
+    job = _tree_job(spark, folder)
+    rows = job.labelled.where(F.col("subset") == "validation")
+    return importance.permutation_importance(rows, job.run.ensemble, job.run.best, trees.TREE_INPUTS)
+
+
 def tree_model_refit(spark: SparkSession, folder: str) -> DataFrame:
     """Node table of the trees refitted for all rounds without early stopping."""
     return trees.node_table(tree_job.refit(_tables(spark, folder)), spark)

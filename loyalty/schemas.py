@@ -61,6 +61,9 @@ TABLES = {
     "pair_samples": PAIR_SAMPLES,
 }
 
+#: Columns without which a row means nothing; text files must give them a value.
+REQUIRED = {"user_id", "item_id", "cat_id", "seller_id", "merchant_id", "action_type"}
+
 #: Action codes of the log.
 CLICK, ADD_TO_CART, PURCHASE, FAVOURITE = 0, 1, 2, 3
 ACTIONS = (CLICK, ADD_TO_CART, PURCHASE, FAVOURITE)

@@ -18,10 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loyalty import schemas
-
-#: Integer-like types that CSV text is parsed into through a decimal, so
-#: ``6.0`` reads as 6 while ``6.5`` or overflow fails the job.
-_INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+from loyalty.sources import delimited
 
 #: Broadcasting the per-file offsets is safe while the table has at most this
 #: many files; beyond it the offsets are joined with a shuffle.
@@ -47,11 +44,8 @@ def _bind(df: DataFrame, schema: T.StructType, text_source: bool) -> list[Column
             cols.append(F.lit(None).cast(fld.dataType).alias(fld.name))
             continue
         col = F.col(f"`{name}`")
-        if text_source and isinstance(fld.dataType, _INTEGRAL):
-            col = col.cast(T.DecimalType(38, 10))
-            col = F.when(col.isNull() | (col == F.floor(col)), col).otherwise(
-                F.raise_error(F.concat(F.lit(f"non-integral value in {fld.name}: "), col.cast("string")))
-            )
+        if text_source:
+            col = delimited.parsed(col, fld, fld.name in schemas.REQUIRED)
         cols.append(col.cast(fld.dataType).alias(fld.name))
     return cols
 
@@ -70,22 +64,30 @@ def read_table(
     ``time_stamp``.  When ``position`` is given, a 0-based bigint column of
     that name holds each row's place in file-path order, then row order.
     """
-    if fmt == "parquet":
-        raw = spark.read.parquet(path)
-        text_source = False
-    elif fmt == "csv":
-        raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-        text_source = True
-    else:
-        raise ValueError(f"unsupported format {fmt!r}")
+    raw = _open(spark, path, fmt)
     if position is None:
-        return raw.select(*_bind(raw, schema, text_source))
+        return raw.select(*_bind(raw, schema, fmt == "csv"))
     tagged = raw.select(
-        *_bind(raw, schema, text_source), *_segment_columns(fmt)
+        *_bind(raw, schema, fmt == "csv"), *_segment_columns(fmt)
     ).withColumn(_ORDINAL, F.lit(0))
     return with_row_position(tagged, position, n_files=len(raw.inputFiles()))
 
 
+def read_in_order(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
+    """Read one table like :func:`read_table`, with its rows sorted by their place in the files."""
+    raw = _open(spark, path, fmt)
+    placed = raw.select(*_bind(raw, schema, fmt == "csv"), *_segment_columns(fmt))
+    return placed.orderBy(_SEGMENT, _INDEX).select(*schema.names)
+
+
+def _open(spark: SparkSession, path: str, fmt: str) -> DataFrame:
+    if fmt == "parquet":
+        return spark.read.parquet(path)
+    if fmt == "csv":
+        return delimited.read_texts(spark, path)
+    raise ValueError(f"unsupported format {fmt!r}")
+
+
 def _segment_columns(fmt: str) -> list[Column]:
     """Columns locating a row: its file (segment) and index inside it."""
     if fmt == "parquet":
@@ -153,9 +155,7 @@ def stack_with_position(
     frames = []
     n_files = 0
     for ordinal, (path, schema, origin) in enumerate(parts):
-        raw = spark.read.parquet(path) if fmt == "parquet" else (
-            spark.read.option("header", True).csv(path)
-        )
+        raw = _open(spark, path, fmt)
         n_files += len(raw.inputFiles())
         by_name = dict(zip([f.name for f in schema.fields], _bind(raw, schema, fmt == "csv")))
         frames.append(
