@@ -8,6 +8,8 @@ benchmarks and the tests run.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from loyalty import schemas
 from loyalty.functions import embeddings
 from loyalty.operators import cleaning, forecast, importance, indicators, metrics, profiles, scaling, splits, trees
 from loyalty.plans import features, sequence, sequence_job, tree_job
+from loyalty.session import checkpoint_dir
 from loyalty.sources import TableSet, read_table
 from loyalty.streaming import FeatureStream
 
@@ -472,18 +475,17 @@ def attention_score(spark: SparkSession, folder: str) -> DataFrame:
 def attention_model_train(spark: SparkSession, folder: str) -> DataFrame:
     """Shape and norm of every trained parameter of the attention model."""
     model = _sequence_job(spark, folder).model
-    shared = spark.createDataFrame(
-        [(name, *v.shape, float((v**2).sum() ** 0.5)) for name, v in sorted(model.params.items())],
+    layers = spark.createDataFrame(
+        [(name, *s[0].shape, float((s[0] ** 2).sum() ** 0.5)) for name, s in sorted(model.layers.items())],
         "parameter string, rows bigint, cols int, l2_norm double",
     )
-    squares = F.aggregate("vector", F.lit(0.0), lambda total, v: total + v * v)
-    users = model.vectors.agg(
-        F.lit(model.cfg.key).alias("parameter"),
-        F.count("*").alias("rows"),
-        F.lit(model.cfg.key_width).alias("cols"),
-        F.sqrt(F.sum(squares)).alias("l2_norm"),
+    # A vector's state also holds two numbers of the optimiser for each of its own.
+    width = (F.size("state") / 3).cast("int")
+    squares = F.aggregate(F.slice("state", F.lit(1), width), F.lit(0.0), lambda total, v: total + v * v)
+    vectors = model.vectors.groupBy("parameter").agg(
+        F.count("*").alias("rows"), F.first(width).alias("cols"), F.sqrt(F.sum(squares)).alias("l2_norm")
     )
-    return shared.unionByName(users)
+    return layers.unionByName(vectors)
 
 
 def attention_embedding_join(spark: SparkSession, folder: str) -> DataFrame:
@@ -496,14 +498,21 @@ def item_history_repeat_scores(spark: SparkSession, folder: str) -> DataFrame:
     return sequence_job.run_item_history_job(_tables(spark, folder)).test_scores
 
 
+def catalogue_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The trained vector of every logged item, category and merchant, with the rows it was trained on."""
+    return sequence_job.catalogue_embeddings(_tables(spark, folder))
+
+
+def resumed_attention_training(spark: SparkSession, folder: str) -> DataFrame:
+    """Test pairs scored halfway, by a stopped and resumed run, and by an unbroken one."""
+    stored = f"{checkpoint_dir(spark).rstrip('/')}/models/{uuid.uuid4().hex}"
+    return sequence_job.resumed_scores(_tables(spark, folder), stored)
+
+
 # ------------------------------------------------------------- streaming
 
 def _stream(spark: SparkSession, folder: str, outputs: tuple[str, ...]) -> FeatureStream:
     """Stream the folder's log through a fresh work folder and return the tables."""
-    import uuid
-
-    from loyalty.session import checkpoint_dir
-
     t = _tables(spark, folder)
     work = f"{checkpoint_dir(spark).rstrip('/')}/streams/{uuid.uuid4().hex}"
     cands = None

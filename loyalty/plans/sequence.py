@@ -156,19 +156,30 @@ def last_purchases(tables: TableSet, pairs: DataFrame) -> DataFrame:
     return pairs.join(bought, ["user_id", "merchant_id"], "left").select(*pairs.columns, "_last.*")
 
 
-def item_history_inputs(tables: TableSet, length: int = histories.HISTORY_LENGTH) -> DataFrame:
-    """Candidates with gender, dense features, last purchase and item and category histories.
+#: Catalogue ids of a history: the column of the candidate's own code, and that of the past ones.
+CATALOGUE = {
+    "item_id": ("item_code", "hist_item"),
+    "cat_id": ("cat_code", "hist_cat"),
+    "merchant_id": ("merchant_code", "hist_merchant"),
+}
 
-    Items and categories are dictionary codes plus 1; 0 is padding, or no purchase.
+
+def item_history_inputs(
+    tables: TableSet, length: int = histories.HISTORY_LENGTH, ids: tuple[str, ...] = ("item_id", "cat_id")
+) -> DataFrame:
+    """Candidates with gender, dense features, and own and past codes of the catalogue ``ids``.
+
+    A candidate's own item and category are those of the user's last purchase from the
+    merchant.  Codes are those of the dictionary plus 1; 0 is padding, or no purchase.
     """
-    log = tables.log().select("log_seq", "user_id", "item_id", "cat_id")
-    log = _encode(tables, _encode(tables, log, "item_id"), "cat_id")
-    past = histories.first_actions(
-        log, {"hist_item": F.col("item_id") + 1, "hist_cat": F.col("cat_id") + 1}, length=length
-    )
+    log = tables.log().select("log_seq", "user_id", "item_id", "cat_id", F.col("seller_id").alias("merchant_id"))
+    for column in ids:
+        log = _encode(tables, log, column)
+    past = histories.first_actions(log, {CATALOGUE[c][1]: F.col(c) + 1 for c in ids}, length=length)
     rows = last_purchases(tables, features.feature_matrix(tables))
     codes = {}
-    for column, code in [("item_id", "item_code"), ("cat_id", "cat_code")]:
+    for column in ids:
+        code = CATALOGUE[column][0]
         words = encoding.dictionary(dictionaries(tables), column)
         rows = rows.join(words.select(F.col("value").alias(column), F.col("code").alias(code)), column, "left")
         codes[code] = F.coalesce(F.col(code) + 1, F.lit(0))
@@ -182,7 +193,7 @@ def item_history_inputs(tables: TableSet, length: int = histories.HISTORY_LENGTH
         *(c.alias(n) for n, c in codes.items()),
         F.when(gender < 0, schemas.GENDER_UNKNOWN).otherwise(gender).alias("gender"),
         *(c for c in schemas.DENSE_FEATURES if c not in schemas.GENDER_INDICATORS),
-        *(F.coalesce(h, no_history).alias(h) for h in ("hist_item", "hist_cat")),
+        *(F.coalesce(h, no_history).alias(h) for h in (CATALOGUE[c][1] for c in ids)),
     )
 
 
