@@ -1,15 +1,16 @@
 """Behaviour profiles of shoppers, merchants and (shopper, merchant) pairs.
 
-One parameterised aggregation applied at three grains.  Every measure of a
-grain is computed in a single ``groupBy().agg()``: Spark plans the partial
-(map-side) and final phases, and rewrites the several exact distinct counts
-into one ``Expand`` whose shuffle is keyed by (group, value), so one hot
-merchant or a crawler-like shopper is spread over many tasks instead of
-landing in one.
-
-Inputs are the cleaned log of :func:`loyalty.operators.cleaning.clean_log`
-(brand already defaulted to 0, ``event_time`` parsed).  Log rows are never
-deduplicated: repeated rows count each time.
+The cleaned log is first turned into *events* rows, which count the rows behind them.
+Events that agree in all ids can be folded into one, any number of times and in any
+order, and every profile can be taken from them before or after.  So one pass over
+the log feeds all profiles of the feature matrix, and a stream adds new rows to
+events folded earlier.
+
+Spark rewrites the several exact distinct counts of a profile into one ``Expand``
+whose shuffle is keyed by (group, value), so one hot merchant or a crawler-like
+shopper is spread over many tasks instead of landing in one.
+
+Log rows are never deduplicated: repeated rows count each time.
 """
 
 from __future__ import annotations
@@ -37,22 +38,54 @@ def _hours(first: Column, last: Column) -> Column:
     return (F.timestamp_diff("MINUTE", first, last) / F.lit(60.0)).cast("double")
 
 
-def user_profile(log: DataFrame) -> DataFrame:
-    """``user_id, u1..u10, r1`` per shopper.
+#: Ids that events are folded by.
+EVENT_KEYS = ["user_id", "merchant_id", "item_id", "cat_id", "brand_id"]
+
+
+def events(log: DataFrame) -> DataFrame:
+    """Each row of the cleaned log as events: its ids, ``n``, ``a0..a3`` by action, first and last time."""
+    return log.select(
+        *EVENT_KEYS,
+        F.lit(1).cast("bigint").alias("n"),
+        *(F.when(F.col("action_type") == a, 1).otherwise(0).cast("bigint").alias(f"a{a}") for a in schemas.ACTIONS),
+        F.col("event_time").alias("first_time"),
+        F.col("event_time").alias("last_time"),
+    )
+
+
+def fold(rows: DataFrame) -> DataFrame:
+    """One row of events for all that agree in their ids."""
+    return rows.groupBy(*EVENT_KEYS).agg(
+        F.sum("n").alias("n"),
+        *(F.sum(f"a{a}").alias(f"a{a}") for a in schemas.ACTIONS),
+        F.min("first_time").alias("first_time"),
+        F.max("last_time").alias("last_time"),
+    )
+
+
+def _sums(count: str, actions: Sequence[str]) -> list[Column]:
+    """Rows behind the events, and those with action 0, 1, 2, 3."""
+    return [
+        F.sum("n").alias(count),
+        *(F.sum(f"a{a}").alias(name) for a, name in zip(schemas.ACTIONS, actions, strict=True)),
+    ]
+
+
+def user_profile(rows: DataFrame) -> DataFrame:
+    """``user_id, u1..u10, r1`` per shopper of the :func:`events` ``rows``.
 
     u1 rows; u2-u5 distinct items, categories, merchants, brands; u6 hours
     between the earliest and latest time of day (NULL without a time); u7-u10
     clicks, add-to-carts, purchases, favourites; r1 = u9 / u7 (0 if no click).
     """
-    agg = log.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("u1"),
+    agg = rows.groupBy("user_id").agg(
+        *_sums("u1", ["u7", "u8", "u9", "u10"]),
         F.count_distinct("item_id").alias("u2"),
         F.count_distinct("cat_id").alias("u3"),
         F.count_distinct("merchant_id").alias("u4"),
         F.count_distinct("brand_id").alias("u5"),
-        F.min("event_time").alias("_first"),
-        F.max("event_time").alias("_last"),
-        *_action_counts(["u7", "u8", "u9", "u10"]),
+        F.min("first_time").alias("_first"),
+        F.max("last_time").alias("_last"),
     )
     return agg.select(
         "user_id",
@@ -72,28 +105,23 @@ def negative_samples(pair_samples: DataFrame) -> DataFrame:
     )
 
 
-def merchant_log_profile(log: DataFrame) -> DataFrame:
-    """``merchant_id, m1..m9`` from the log alone (see :func:`merchant_profile`)."""
-    return log.groupBy("merchant_id").agg(
-        F.count(F.lit(1)).alias("m1"),
+def merchant_profile(rows: DataFrame, negatives: DataFrame | None = None) -> DataFrame:
+    """``merchant_id, m1..m10, r2`` per merchant of the :func:`events` ``rows``.
+
+    m1 rows; m2-m5 distinct users, items, categories, brands; m6-m9 action
+    counts; m10 negative-sample pairs (label -1) of the merchant, as counted in
+    ``negatives``, 0 if none; r2 = m8 / m6.  Merchants form a catalogue that does
+    not grow with the log, so this table is small; adaptive execution broadcasts it
+    when its measured size allows.
+    """
+    prof = rows.groupBy("merchant_id").agg(
+        *_sums("m1", ["m6", "m7", "m8", "m9"]),
         F.count_distinct("user_id").alias("m2"),
         F.count_distinct("item_id").alias("m3"),
         F.count_distinct("cat_id").alias("m4"),
         F.count_distinct("brand_id").alias("m5"),
-        *_action_counts(["m6", "m7", "m8", "m9"]),
     )
-
-
-def merchant_profile(log: DataFrame, pair_samples: DataFrame) -> DataFrame:
-    """``merchant_id, m1..m10, r2`` per merchant of the log.
-
-    m1 rows; m2-m5 distinct users, items, categories, brands; m6-m9 action
-    counts; m10 negative-sample pairs (label -1) of the merchant, 0 if none;
-    r2 = m8 / m6.  Merchants form a catalogue that does not grow with the
-    log, so this table is small; adaptive execution broadcasts it when its
-    measured size allows.
-    """
-    prof = merchant_log_profile(log).join(negative_samples(pair_samples), "merchant_id", "left")
+    prof = prof.withColumn("m10", F.lit(None)) if negatives is None else prof.join(negatives, "merchant_id", "left")
     return prof.select(
         "merchant_id",
         "m1", "m2", "m3", "m4", "m5", "m6", "m7", "m8", "m9",
@@ -102,20 +130,19 @@ def merchant_profile(log: DataFrame, pair_samples: DataFrame) -> DataFrame:
     )
 
 
-def pair_profile(log: DataFrame) -> DataFrame:
-    """``user_id, merchant_id, um1..um9, r3`` per logged pair.
+def pair_profile(rows: DataFrame) -> DataFrame:
+    """``user_id, merchant_id, um1..um9, r3`` per pair of the :func:`events` ``rows``.
 
     um1 rows; um2-um4 distinct items, categories, brands; um5-um8 action
     counts; um9 hours between earliest and latest time of day; r3 = um7/um5.
     """
-    agg = log.groupBy("user_id", "merchant_id").agg(
-        F.count(F.lit(1)).alias("um1"),
+    agg = rows.groupBy("user_id", "merchant_id").agg(
+        *_sums("um1", ["um5", "um6", "um7", "um8"]),
         F.count_distinct("item_id").alias("um2"),
         F.count_distinct("cat_id").alias("um3"),
         F.count_distinct("brand_id").alias("um4"),
-        *_action_counts(["um5", "um6", "um7", "um8"]),
-        F.min("event_time").alias("_first"),
-        F.max("event_time").alias("_last"),
+        F.min("first_time").alias("_first"),
+        F.max("last_time").alias("_last"),
     )
     return agg.select(
         "user_id",

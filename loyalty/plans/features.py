@@ -1,11 +1,10 @@
 """The per-candidate feature matrix.
 
-One lazy plan: the cleaned log feeds three behaviour profiles (shopper,
-merchant, pair), the candidates get their profile codes, and three left joins
-attach the profiles.  Candidates without log rows keep zeros.  Catalyst prunes
-the scans to the columns used; adaptive execution broadcasts the merchant
-profile (a bounded catalogue) once its measured size is known and splits
-skewed join partitions.
+The cleaned log is read once and folded into events, which are stored and feed three
+behaviour profiles (shopper, merchant, pair).  The candidates get their profile codes,
+and three left joins attach the profiles.  Candidates without log rows keep zeros.
+Adaptive execution broadcasts the merchant profile (a bounded catalogue) once its
+measured size is known and splits skewed join partitions.
 """
 
 from __future__ import annotations
@@ -15,26 +14,18 @@ from pyspark.sql import functions as F
 
 from loyalty import schemas
 from loyalty.operators import cleaning, indicators, profiles
+from loyalty.session import stored
 from loyalty.sources import TableSet
 
 MATRIX_KEYS = ["row_id", "user_id", "merchant_id", "label", "origin"]
 
 
-def build_feature_matrix(
-    candidates: DataFrame, log: DataFrame, pair_samples: DataFrame
-) -> DataFrame:
-    """Candidates with filled profile codes + cleaned log -> feature matrix.
+def attach_profiles(candidates: DataFrame, users: DataFrame, merchants: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The feature matrix of ``candidates`` (see :func:`cleaning.candidate_pairs`) from the three profiles.
 
-    ``candidates`` is the output of :func:`cleaning.candidate_pairs`.
     Columns: row_id, user_id, merchant_id, label, origin, u1-u10, m1-m10,
     um1-um9, r1-r3, age_0-age_8, g_0-g_2.
     """
-    users = profiles.user_profile(log)
-    merchants = profiles.merchant_profile(log, pair_samples)
-    # Only candidate pairs need pair features; the semi join drops the other
-    # logged pairs before the pair aggregation.
-    pair_keys = candidates.select("user_id", "merchant_id").distinct()
-    pairs = profiles.pair_profile(log.join(pair_keys, ["user_id", "merchant_id"], "left_semi"))
     joined = (
         candidates.join(users, "user_id", "left")
         .join(merchants, "merchant_id", "left")
@@ -53,8 +44,35 @@ def build_feature_matrix(
     )
 
 
-def feature_matrix(tables: TableSet) -> DataFrame:
-    """Feature matrix of the train and test candidates of ``tables``."""
-    cands = cleaning.candidate_pairs(tables.candidates_raw(), tables.raw("user_info"))
-    log = cleaning.clean_log(tables.raw("user_log"))
-    return build_feature_matrix(cands, log, tables.raw("pair_samples"))
+def logged_events(tables: TableSet) -> DataFrame:
+    """The events of the whole log, folded and stored once for ``tables``."""
+    if "events" not in tables._cache:
+        log = cleaning.clean_log(tables.raw("user_log"))
+        tables._cache["events"] = stored(profiles.fold(profiles.events(log)))
+    return tables._cache["events"]
+
+
+def feature_matrix(tables: TableSet, few: bool = False) -> DataFrame:
+    """Feature matrix of the train and test candidates of ``tables``.
+
+    With ``few``, each profile is taken from the log itself, which is faster for a query
+    that needs only counts: Spark then leaves out all other measures.
+    """
+    candidates = cleaning.candidate_pairs(tables.candidates_raw(), tables.raw("user_info"))
+    rows = profiles.events(cleaning.clean_log(tables.raw("user_log"))) if few else logged_events(tables)
+    # Only candidate pairs need pair features; the semi join drops the other
+    # logged pairs before the pair aggregation.
+    wanted = candidates.select("user_id", "merchant_id").distinct()
+    return attach_profiles(
+        candidates,
+        profiles.user_profile(rows),
+        profiles.merchant_profile(rows, profiles.negative_samples(tables.raw("pair_samples"))),
+        profiles.pair_profile(rows.join(wanted, ["user_id", "merchant_id"], "left_semi")),
+    )
+
+
+def stored_matrix(tables: TableSet) -> DataFrame:
+    """:func:`feature_matrix`, computed and stored once for ``tables``."""
+    if "matrix" not in tables._cache:
+        tables._cache["matrix"] = stored(feature_matrix(tables))
+    return tables._cache["matrix"]

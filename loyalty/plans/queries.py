@@ -62,7 +62,7 @@ def profile_indicators(spark: SparkSession, folder: str) -> DataFrame:
 
 def user_features(spark: SparkSession, folder: str) -> DataFrame:
     """u1-u10 and r1 per shopper."""
-    return profiles.user_profile(_clean(_tables(spark, folder)))
+    return profiles.user_profile(profiles.events(_clean(_tables(spark, folder))))
 
 
 def user_event_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,7 +103,7 @@ def user_elapsed_days(spark: SparkSession, folder: str) -> DataFrame:
 def merchant_features(spark: SparkSession, folder: str) -> DataFrame:
     """m1-m10 and r2 per merchant."""
     t = _tables(spark, folder)
-    return profiles.merchant_profile(_clean(t), t.raw("pair_samples"))
+    return profiles.merchant_profile(profiles.events(_clean(t)), profiles.negative_samples(t.raw("pair_samples")))
 
 
 def merchant_event_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,7 +140,7 @@ def merchant_negative_count(spark: SparkSession, folder: str) -> DataFrame:
 
 def pair_features(spark: SparkSession, folder: str) -> DataFrame:
     """um1-um9 and r3 per logged (user, merchant) pair."""
-    return profiles.pair_profile(_clean(_tables(spark, folder)))
+    return profiles.pair_profile(profiles.events(_clean(_tables(spark, folder))))
 
 
 def pair_event_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -208,7 +208,7 @@ def candidate_user_activity(spark: SparkSession, folder: str) -> DataFrame:
 
 def purchase_click_ratios(spark: SparkSession, folder: str) -> DataFrame:
     """Per candidate: purchases per click of its user, merchant and pair."""
-    m = repeat_buyer_features(spark, folder)
+    m = features.feature_matrix(_tables(spark, folder), few=True)
     return m.select("row_id", "user_id", "merchant_id", "r1", "r2", "r3")
 
 
@@ -274,7 +274,7 @@ def dense_feature_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def standardized_dense_inputs(spark: SparkSession, folder: str) -> DataFrame:
     """Dense features of every candidate scaled with the train statistics."""
-    m = features.feature_matrix(_tables(spark, folder))
+    m = features.stored_matrix(_tables(spark, folder))
     stats = scaling.dense_stats(m.where(F.col("origin") == "train"), schemas.DENSE_FEATURES)
     return scaling.standardize(m, stats, schemas.DENSE_FEATURES, ["row_id", "origin"])
 
@@ -298,13 +298,13 @@ def tree_holdout_split(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _train_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    return features.feature_matrix(_tables(spark, folder)).where(F.col("origin") == "train")
+def _train_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return features.feature_matrix(_tables(spark, folder), few=True).where(F.col("origin") == "train")
 
 
 def log_loss(spark: SparkSession, folder: str) -> DataFrame:
     """Cross-entropy of a count-based stand-in score on the tail split."""
-    m = _train_matrix(spark, folder).withColumn(
+    m = _train_counts(spark, folder).withColumn(
         "p", (F.col("um7") + 1).cast("double") / (F.col("um1") + 2).cast("double")
     )
     split = splits.tail_holdout(m.select("row_id", "label", "p"), 0.2)
@@ -329,12 +329,12 @@ def calendar_span_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def roc_auc(spark: SparkSession, folder: str) -> DataFrame:
     """Exact ROC AUC of count-based stand-in scores on train rows."""
-    return metrics.roc_auc(_train_matrix(spark, folder), STAND_IN_SCORES, "label")
+    return metrics.roc_auc(_train_counts(spark, folder), STAND_IN_SCORES, "label")
 
 
 def approx_roc_auc(spark: SparkSession, folder: str) -> DataFrame:
     """Binned ROC AUC of the same stand-in scores."""
-    return metrics.approx_roc_auc(_train_matrix(spark, folder), STAND_IN_SCORES, "label")
+    return metrics.approx_roc_auc(_train_counts(spark, folder), STAND_IN_SCORES, "label")
 
 
 # ------------------------------------------------------ stand-in embeddings

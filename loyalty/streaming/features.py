@@ -24,101 +24,30 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loyalty import schemas
-from loyalty.functions.ratios import safe_ratio
-from loyalty.functions.timeparse import event_time, minute_of_day
-from loyalty.operators import cleaning, indicators, profiles
+from loyalty.operators import cleaning, profiles
 from loyalty.operators.histories import HISTORY_LENGTH, pad, shift_actions
+from loyalty.plans.features import attach_profiles
 
-FINE_KEYS = ["user_id", "merchant_id", "item_id", "cat_id", "brand_id"]
 GRAINS = {"user": ["user_id"], "merchant": ["merchant_id"], "pair": ["user_id", "merchant_id"]}
 
 
-def _fine_rows(batch: DataFrame, timed: bool = True) -> DataFrame:
-    """A batch of typed log rows reduced to the mergeable state grain.
+def _batch_events(batch: DataFrame, timed: bool = True) -> DataFrame:
+    """A batch of typed log rows as events.
 
     Times are read only if ``timed``, so that unreadable ones fail no output that
     has no use for them.
     """
-    time = event_time(minute_of_day(F.col("time_stamp"))) if timed else F.lit(None).cast("timestamp_ntz")
-    clean = batch.select(
-        "user_id",
-        F.col("seller_id").alias("merchant_id"),
-        "item_id",
-        "cat_id",
-        F.coalesce("brand_id", F.lit(0)).alias("brand_id"),
-        "action_type",
-        time.alias("event_time"),
-    )
-    return clean.groupBy(*FINE_KEYS).agg(
-        F.count(F.lit(1)).alias("n"),
-        *[F.count_if(F.col("action_type") == a).alias(f"a{a}") for a in schemas.ACTIONS],
-        F.min("event_time").alias("first_time"),
-        F.max("event_time").alias("last_time"),
-    )
+    if timed:
+        return profiles.events(cleaning.clean_log(batch))
+    no_time = F.lit(None).cast("string")
+    return profiles.events(cleaning.clean_log(batch.withColumn("time_stamp", no_time)))
 
 
-def _merge_fine(parts: DataFrame) -> DataFrame:
-    return parts.groupBy(*FINE_KEYS).agg(
-        F.sum("n").alias("n"),
-        *[F.sum(f"a{a}").alias(f"a{a}") for a in schemas.ACTIONS],
-        F.min("first_time").alias("first_time"),
-        F.max("last_time").alias("last_time"),
-    )
-
-
-def _hours(first, last):
-    return (F.timestamp_diff("MINUTE", first, last) / F.lit(60.0)).cast("double")
-
-
-def grain_features(fine: DataFrame, grain: str, negatives: DataFrame | None = None) -> DataFrame:
-    """Features of one grain from state rows (same definitions as the batch job)."""
-    if grain == "user":
-        agg = fine.groupBy("user_id").agg(
-            F.sum("n").alias("u1"),
-            F.count_distinct("item_id").alias("u2"),
-            F.count_distinct("cat_id").alias("u3"),
-            F.count_distinct("merchant_id").alias("u4"),
-            F.count_distinct("brand_id").alias("u5"),
-            F.min("first_time").alias("_f"),
-            F.max("last_time").alias("_l"),
-            *[F.sum(f"a{a}").alias(n) for a, n in zip(schemas.ACTIONS, ["u7", "u8", "u9", "u10"])],
-        )
-        return agg.select(
-            "user_id", "u1", "u2", "u3", "u4", "u5", _hours(F.col("_f"), F.col("_l")).alias("u6"),
-            "u7", "u8", "u9", "u10", safe_ratio(F.col("u9"), F.col("u7")).alias("r1"),
-        )
+def grain_features(rows: DataFrame, grain: str, negatives: DataFrame | None = None) -> DataFrame:
+    """The profile of one grain from events."""
     if grain == "merchant":
-        agg = fine.groupBy("merchant_id").agg(
-            F.sum("n").alias("m1"),
-            F.count_distinct("user_id").alias("m2"),
-            F.count_distinct("item_id").alias("m3"),
-            F.count_distinct("cat_id").alias("m4"),
-            F.count_distinct("brand_id").alias("m5"),
-            *[F.sum(f"a{a}").alias(n) for a, n in zip(schemas.ACTIONS, ["m6", "m7", "m8", "m9"])],
-        )
-        if negatives is None:
-            agg = agg.withColumn("m10", F.lit(0))
-        else:
-            agg = agg.join(negatives, "merchant_id", "left")
-        return agg.select(
-            "merchant_id", "m1", "m2", "m3", "m4", "m5", "m6", "m7", "m8", "m9",
-            F.coalesce("m10", F.lit(0)).cast("bigint").alias("m10"),
-            safe_ratio(F.col("m8"), F.col("m6")).alias("r2"),
-        )
-    agg = fine.groupBy("user_id", "merchant_id").agg(
-        F.sum("n").alias("um1"),
-        F.count_distinct("item_id").alias("um2"),
-        F.count_distinct("cat_id").alias("um3"),
-        F.count_distinct("brand_id").alias("um4"),
-        *[F.sum(f"a{a}").alias(n) for a, n in zip(schemas.ACTIONS, ["um5", "um6", "um7", "um8"])],
-        F.min("first_time").alias("_f"),
-        F.max("last_time").alias("_l"),
-    )
-    return agg.select(
-        "user_id", "merchant_id", "um1", "um2", "um3", "um4", "um5", "um6", "um7", "um8",
-        _hours(F.col("_f"), F.col("_l")).alias("um9"),
-        safe_ratio(F.col("um7"), F.col("um5")).alias("r3"),
-    )
+        return profiles.merchant_profile(rows, negatives)
+    return profiles.user_profile(rows) if grain == "user" else profiles.pair_profile(rows)
 
 
 def _version_path(root: str, name: str, version: int) -> str:
@@ -195,9 +124,9 @@ class FeatureStream:
         prev = batch_id - 1
         needs_fine = any(o in self.outputs for o in ("user", "merchant", "pair", "matrix"))
         if needs_fine:
-            fresh = _fine_rows(batch, timed=bool({"user", "pair", "matrix"} & set(self.outputs)))
+            fresh = _batch_events(batch, timed=bool({"user", "pair", "matrix"} & set(self.outputs)))
             old = self._read("state", prev)
-            state = _merge_fine(fresh if old is None else old.unionByName(fresh))
+            state = profiles.fold(fresh if old is None else old.unionByName(fresh))
             self._write(state, "state", batch_id)
             state = self._read("state", batch_id)
             negatives = profiles.negative_samples(self.pair_samples) if self.pair_samples is not None else None
@@ -224,31 +153,13 @@ class FeatureStream:
             cands.join(merchants, "merchant_id", "left_semi")
         ).dropDuplicates(["row_id"])
         u, m, pr = (self._read(g, batch_id) for g in ("user", "merchant", "pair"))
-        joined = hit.join(u, "user_id", "left").join(m, "merchant_id", "left").join(
-            pr, ["user_id", "merchant_id"], "left"
-        )
-
-        def filled(name: str):
-            zero = F.lit(0.0) if name in schemas.DOUBLE_FEATURES else F.lit(0).cast("bigint")
-            return F.coalesce(F.col(name), zero).alias(name)
-
-        counts = schemas.USER_FEATURES + schemas.MERCHANT_FEATURES + schemas.PAIR_FEATURES
-        fresh = joined.select(
-            "row_id", "user_id", "merchant_id", "label", "origin",
-            *[filled(c) for c in counts + schemas.RATIO_FEATURES],
-            *indicators.profile_indicators(),
-        )
+        fresh = attach_profiles(hit, u, m, pr)
         old = self._read("matrix", prev)
         if old is None:
             # First batch: every candidate gets a row (zeros until its rows arrive).
             untouched = cands.join(fresh.select("row_id"), "row_id", "left_anti")
-            zeros = untouched.select(
-                "row_id", "user_id", "merchant_id", "label", "origin",
-                *[(F.lit(0.0) if c in schemas.DOUBLE_FEATURES else F.lit(0).cast("bigint")).alias(c)
-                  for c in counts + schemas.RATIO_FEATURES],
-                *indicators.profile_indicators(),
-            )
-            old = zeros
+            nothing = (p.where(F.lit(False)) for p in (u, m, pr))
+            old = attach_profiles(untouched, *nothing)
         self._write(self._upsert(old, fresh, ["row_id"]), "matrix", batch_id)
 
     def _update_history(self, batch: DataFrame, batch_id: int, prev: int) -> None:
