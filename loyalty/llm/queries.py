@@ -73,7 +73,9 @@ def trusted_text_quality(spark: SparkSession, tables: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Counts over each document and whether weighted quality rules keep it."""
-    return quality_votes.judge_documents(_table(spark, tables, "documents")).drop("_row")
+    found = quality_votes.judge_documents(_table(spark, tables, "documents")).drop("_row")
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return found.select(*first, *(c for c in found.columns if c not in first))
 
 
 def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
