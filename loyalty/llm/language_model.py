@@ -278,6 +278,8 @@ def train_units(docs: DataFrame, units: Units, tokens: int) -> np.ndarray:
         part = docs.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == turn).select("text").coalesce(shards)
         found = part.mapInArrow(task, "block long, at binary, n binary, change binary")
         table = found.groupBy("block").applyInArrow(mean, "block long, change binary").toArrow()
+        # The next turn sends the vectors anew; every executor keeps its copies until then.
+        sent.destroy()
         for block, change in zip(table["block"].to_pylist(), table["change"].to_pylist()):
             moved = rows[block * BLOCK : (block + 1) * BLOCK]
             moved += np.frombuffer(change, "<f4").reshape(-1, WIDTH + 1)[: len(moved)]
