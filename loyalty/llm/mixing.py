@@ -19,7 +19,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loyalty.llm.words import SPACE, row_key
+from loyalty.llm.words import SPACE, row_key, spares_columns
 from loyalty.session import reliable_checkpoint
 
 #: Splits of each source inside which documents are laid end to end.
@@ -122,6 +122,7 @@ def assign_positions(
     ).withColumn("taken", F.aggregate("parts", F.lit(0).cast("long"), lambda a, p: a + p["words"]))
 
 
+@spares_columns
 def mix_sources(
     docs: DataFrame, weigh: Callable[[DataFrame], DataFrame] = cycled_weights, max_repeats: int = 3
 ) -> DataFrame:

@@ -102,13 +102,13 @@ def nearest_neighbours(
     Both have ``vec_id`` and ``embedding``, arrays of one length.  Returns
     ``query_id, rank, vec_id, score``: the largest inner products, ties to the
     smaller id, never the query's own id.  Vectors that are null, zero or hold a
-    null or non-finite component take no part.  If no more than ``k`` others
+    null or non-finite component take no part, nor do those without an id.  If no more than ``k`` others
     exist, every leaf is searched and all are returned.  More ``share`` of the
     leaves costs time and finds more of the true neighbours.
     """
     spark = vectors.sparkSession
-    usable = vectors.where(_usable(F.col("embedding"))).select("vec_id", "embedding")
-    asked = queries.where(_usable(F.col("embedding"))).select("vec_id", "embedding")
+    fit = F.col("vec_id").isNotNull() & _usable(F.col("embedding"))
+    usable, asked = (rows.where(fit).select("vec_id", "embedding") for rows in (vectors, queries))
     total, many = usable.count(), asked.count()
     kind = vectors.schema["vec_id"].dataType.simpleString()
     schema = f"query_id {kind}, rank int, vec_id {kind}, score double"

@@ -18,7 +18,7 @@ from math import prod
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loyalty.llm.words import SPACE, row_key
+from loyalty.llm.words import SPACE, row_key, spares_columns
 from loyalty.session import reliable_checkpoint
 
 WORD_SPACES = " \t\n\x0b\f\r"
@@ -159,6 +159,7 @@ def judge_documents(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
     )
 
 
+@spares_columns
 def keep_good_documents(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
     """The rows of ``docs`` that :func:`judge_documents` keeps, with all their columns."""
     kept = judge_documents(docs, threshold).where("kept").select("_row")

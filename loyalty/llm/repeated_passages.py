@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loyalty.llm.words import encoded, hashes, row_key, slices
+from loyalty.llm.words import encoded, hashes, row_key, slices, spares_columns
 
 #: Difference cover: every remainder modulo PERIOD is a difference of two members.
 PERIOD = 21
@@ -144,6 +144,7 @@ def _repeated(runs: DataFrame) -> DataFrame:
     )
 
 
+@spares_columns
 def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
     """``docs`` without the words that lie in repeated windows.
 

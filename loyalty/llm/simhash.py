@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from loyalty.llm.components import connected_components
-from loyalty.llm.words import encoded, row_key, slices
+from loyalty.llm.words import encoded, row_key, slices, spares_columns
 from loyalty.session import reliable_checkpoint
 
 BITS = 64
@@ -186,6 +186,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, radius: int = 3) ->
     return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
+@spares_columns
 def keep_one_of_each_group(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:
     """``docs`` with one row left of every group of near duplicates.
 

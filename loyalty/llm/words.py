@@ -7,12 +7,13 @@ yields.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -65,3 +66,20 @@ def free_name(name: str, columns: list[str]) -> str:
     while name.lower() in taken:
         name = "_" + name
     return name
+
+
+def spares_columns(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let ``operator`` take documents with columns named like those that it adds for itself.
+
+    Operators mark their own columns with an underscore.  Given ones that start with it
+    bear other names while the operator runs.
+    """
+
+    @wraps(operator)
+    def run(docs: DataFrame, *args, **options) -> DataFrame:
+        marked = [c for c in docs.columns if c.startswith("_")]
+        spared = {c: free_name(f"given{i}", docs.columns) for i, c in enumerate(marked)}
+        found = operator(docs.withColumnsRenamed(spared), *args, **options)
+        return found.withColumnsRenamed({new: old for old, new in spared.items()})
+
+    return run

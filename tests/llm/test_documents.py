@@ -174,7 +174,7 @@ def test_packing_is_gapless_tight_and_keeps_every_id(docs, rows, nothing):
 
 
 def test_remembered_words_give_the_ids_of_whole_texts():
-    encoder = packing.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    encoder = packing.Encoder(tokenizer("word_bpe_49k.json"))
     # Made-up texts: letters that change form, marks, contractions, special tokens, odd white space.
     texts = [
         "One word, one Word. ONE (word) it's don't' x1 2nd.",
@@ -258,3 +258,15 @@ def test_language_model_learns_from_many_words(spark):
     made = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = language_model.score_documents(made, F.col("doc_id") % 5 == 0).where("held_out").toPandas()
     assert found["score"].sum() > found["base_score"].sum() + 0.3 * found["n_tokens"].sum()
+
+
+def test_columns_named_like_the_operators_own_are_kept(spark):
+    names = ["_row", "_equal", "_size", "_part", "_copy", "_spots", "_group", "_Split", "given0"]
+    rng = random.Random(4)
+    rows = [(i, words(rng, 80), "s", *(f"{n}{i}" for n in names)) for i in range(8)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "source", *names])
+    removed = repeated_passages.remove_repeated_passages(docs)
+    for found in (removed.drop("n_words", "n_removed"), simhash.keep_one_of_each_group(docs), mixing.mix_sources(docs)):
+        assert found.columns == docs.columns and sorted(map(tuple, found.collect())) == rows
+    good = quality_votes.keep_good_documents(docs)
+    assert good.columns == docs.columns and set(map(tuple, good.collect())) <= set(rows)

@@ -19,7 +19,7 @@ def test_neighbours_match_brute_force_on_most_ranks(spark):
     points = rng.normal(size=(3000, 16)).astype(np.float32)
     points[100:400] = points[100]  # one vector many times
     rows = [(i, p.tolist()) for i, p in enumerate(points)]
-    odd = [(9000, None), (9001, [0.0] * 16), (9002, [float("nan")] * 16), (9003, [None] * 16)]
+    odd = [(None, [9.0] * 16), (9000, None), (9001, [0.0] * 16), (9002, [float("nan")] * 16), (9003, [None] * 16)]
     vectors = spark.createDataFrame(rows + odd, SCHEMA)
     found = neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"), k=10).toPandas()
     exact, hits = points.astype(np.float64), 0
