@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,8 +22,8 @@ CLEAN_LOG_COLUMNS = [
 ]
 
 
-def clean_log(log: DataFrame) -> DataFrame:
-    """Typed log -> cleaned log (``log_seq`` is kept when present).
+def clean_log(log: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Typed log -> cleaned log (``log_seq`` is kept when present, and so are the columns in ``keep``).
 
     ``seller_id`` becomes ``merchant_id``; a missing brand becomes brand 0 (so
     "unknown" counts as one distinct brand); ``time_stamp`` becomes
@@ -31,6 +33,7 @@ def clean_log(log: DataFrame) -> DataFrame:
     order = ["log_seq"] if "log_seq" in log.columns else []
     return log.select(
         *order,
+        *keep,
         "user_id",
         "item_id",
         "cat_id",
@@ -76,19 +79,21 @@ def unique_profiles(user_info: DataFrame) -> DataFrame:
     )
 
 
-def candidate_pairs(candidates: DataFrame, user_info: DataFrame) -> DataFrame:
-    """Numbered candidates + profile codes with the unknown defaults filled.
+def with_profile_codes(rows: DataFrame, user_info: DataFrame) -> DataFrame:
+    """``rows`` with the ``age_range`` and ``gender`` of their ``user_id``.
 
     A NULL code or a user without a profile gives age_range 0 and gender 2.
-    Duplicate candidate rows stay, told apart by ``row_id``.
     """
-    prof = unique_profiles(user_info)
-    return candidates.join(prof, "user_id", "left").select(
-        "row_id",
-        "user_id",
-        "merchant_id",
-        "label",
-        "origin",
+    return rows.join(unique_profiles(user_info), "user_id", "left").select(
+        *rows.columns,
         F.coalesce("age_range", F.lit(schemas.AGE_UNKNOWN)).cast("tinyint").alias("age_range"),
         F.coalesce("gender", F.lit(schemas.GENDER_UNKNOWN)).cast("tinyint").alias("gender"),
     )
+
+
+def candidate_pairs(candidates: DataFrame, user_info: DataFrame) -> DataFrame:
+    """Numbered candidates + profile codes with the unknown defaults filled.
+
+    Duplicate candidate rows stay, told apart by ``row_id``.
+    """
+    return with_profile_codes(candidates.select("row_id", "user_id", "merchant_id", "label", "origin"), user_info)

@@ -33,7 +33,7 @@ def _action_counts(names: Sequence[str]) -> list[Column]:
     ]
 
 
-def _hours(first: Column, last: Column) -> Column:
+def hours_between(first: Column, last: Column) -> Column:
     """Hours from ``first`` to ``last`` time of day, whole minutes / 60."""
     return (F.timestamp_diff("MINUTE", first, last) / F.lit(60.0)).cast("double")
 
@@ -42,10 +42,11 @@ def _hours(first: Column, last: Column) -> Column:
 EVENT_KEYS = ["user_id", "merchant_id", "item_id", "cat_id", "brand_id"]
 
 
-def events(log: DataFrame) -> DataFrame:
+def events(log: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Each row of the cleaned log as events: its ids, ``n``, ``a0..a3`` by action, first and last time."""
     return log.select(
         *EVENT_KEYS,
+        *keep,
         F.lit(1).cast("bigint").alias("n"),
         *(F.when(F.col("action_type") == a, 1).otherwise(0).cast("bigint").alias(f"a{a}") for a in schemas.ACTIONS),
         F.col("event_time").alias("first_time"),
@@ -53,9 +54,9 @@ def events(log: DataFrame) -> DataFrame:
     )
 
 
-def fold(rows: DataFrame) -> DataFrame:
-    """One row of events for all that agree in their ids."""
-    return rows.groupBy(*EVENT_KEYS).agg(
+def fold(rows: DataFrame, keys: Sequence[str] = EVENT_KEYS) -> DataFrame:
+    """One row of events for all that agree in their ids, or in the ``keys`` given."""
+    return rows.groupBy(*keys).agg(
         F.sum("n").alias("n"),
         *(F.sum(f"a{a}").alias(f"a{a}") for a in schemas.ACTIONS),
         F.min("first_time").alias("first_time"),
@@ -90,7 +91,7 @@ def user_profile(rows: DataFrame) -> DataFrame:
     return agg.select(
         "user_id",
         "u1", "u2", "u3", "u4", "u5",
-        _hours(F.col("_first"), F.col("_last")).alias("u6"),
+        hours_between(F.col("_first"), F.col("_last")).alias("u6"),
         "u7", "u8", "u9", "u10",
         safe_ratio(F.col("u9"), F.col("u7")).alias("r1"),
     )
@@ -148,7 +149,7 @@ def pair_profile(rows: DataFrame) -> DataFrame:
         "user_id",
         "merchant_id",
         "um1", "um2", "um3", "um4", "um5", "um6", "um7", "um8",
-        _hours(F.col("_first"), F.col("_last")).alias("um9"),
+        hours_between(F.col("_first"), F.col("_last")).alias("um9"),
         safe_ratio(F.col("um7"), F.col("um5")).alias("r3"),
     )
 
@@ -162,7 +163,7 @@ def time_span(log: DataFrame, keys: Sequence[str], hours_name: str) -> DataFrame
         *keys,
         "first_time",
         "last_time",
-        _hours(F.col("first_time"), F.col("last_time")).alias(hours_name),
+        hours_between(F.col("first_time"), F.col("last_time")).alias(hours_name),
     )
 
 

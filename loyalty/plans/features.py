@@ -9,6 +9,8 @@ measured size is known and splits skewed join partitions.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,15 +22,23 @@ from loyalty.sources import TableSet
 MATRIX_KEYS = ["row_id", "user_id", "merchant_id", "label", "origin"]
 
 
-def attach_profiles(candidates: DataFrame, users: DataFrame, merchants: DataFrame, pairs: DataFrame) -> DataFrame:
+def attach_profiles(
+    candidates: DataFrame,
+    users: DataFrame,
+    merchants: DataFrame,
+    pairs: DataFrame,
+    keys: Sequence[str] = MATRIX_KEYS,
+    as_of: Sequence[str] = (),
+) -> DataFrame:
     """The feature matrix of ``candidates`` (see :func:`cleaning.candidate_pairs`) from the three profiles.
 
-    Columns: row_id, user_id, merchant_id, label, origin, u1-u10, m1-m10,
-    um1-um9, r1-r3, age_0-age_8, g_0-g_2.
+    Columns: the ``keys``, u1-u10, m1-m10, um1-um9, r1-r3, age_0-age_8, g_0-g_2.
+    Shoppers and merchants that have a profile for each day are joined by the day's
+    column too, named in ``as_of``.
     """
     joined = (
-        candidates.join(users, "user_id", "left")
-        .join(merchants, "merchant_id", "left")
+        candidates.join(users, ["user_id", *as_of], "left")
+        .join(merchants, ["merchant_id", *as_of], "left")
         .join(pairs, ["user_id", "merchant_id"], "left")
     )
 
@@ -38,7 +48,7 @@ def attach_profiles(candidates: DataFrame, users: DataFrame, merchants: DataFram
 
     counts = schemas.USER_FEATURES + schemas.MERCHANT_FEATURES + schemas.PAIR_FEATURES
     return joined.select(
-        *MATRIX_KEYS,
+        *keys,
         *[filled(c) for c in counts + schemas.RATIO_FEATURES],
         *indicators.profile_indicators(),
     )

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from loyalty.functions.ratios import safe_ratio
 from loyalty import schemas
 from loyalty.functions import embeddings
-from loyalty.operators import cleaning, forecast, importance, indicators, metrics, profiles, scaling, splits, trees
-from loyalty.plans import features, sequence, sequence_job, tree_job
+from loyalty.operators import cleaning, explanations, forecast, importance, indicators, metrics, profiles, scaling, splits, trees
+from loyalty.plans import backtest, features, sequence, sequence_job, tree_job
 from loyalty.session import checkpoint_dir
 from loyalty.sources import TableSet, read_table
 from loyalty.streaming import FeatureStream
@@ -432,6 +432,24 @@ def tree_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     return importance.permutation_importance(rows, job.run.ensemble, job.run.best, trees.TREE_INPUTS)
 
 
+def tree_score_explanations(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each input of the kept trees raised or lowered every test pair's score."""
+    run = _tree_job(spark, folder).run
+    order = ["user_id", "merchant_id", *schemas.DENSE_FEATURES]
+    keep = ["row_id", "user_id", "merchant_id"]
+    return explanations.explained_scores(tree_job.test_rows(_tables(spark, folder)), run.ensemble, run.best, trees.TREE_INPUTS, keep, order)
+
+
+def first_purchase_training_set(spark: SparkSession, folder: str) -> DataFrame:
+    """Every first purchase as a training example: features as known on that day, and the outcome."""
+    return backtest.first_purchase_examples(_tables(spark, folder))
+
+
+def past_buyers_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """The sale day's known new buyers scored by trees that learned from earlier days alone."""
+    return backtest.run_backtest(_tables(spark, folder)).scores
+
+
 def tree_model_refit(spark: SparkSession, folder: str) -> DataFrame:
     """Node table of the trees refitted for all rounds without early stopping."""
     return trees.node_table(tree_job.refit(_tables(spark, folder)), spark)
