@@ -11,16 +11,19 @@ however large the scored set.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loyalty.functions.ratios import safe_ratio
+
 #: Probabilities are clipped to this distance from 0 and 1 in log loss.
 EPSILON = 1e-7
 
+#: Quantiles of each class that an approximate AUC compares, and the accuracy of their sketches.
+STEPS, ACCURACY = 1000, 20_000
+
 
 def _long_scores(df: DataFrame, score_cols: Sequence[str], label: str) -> DataFrame:
     """``score, s, label`` rows: one per input row and score column."""
@@ -89,59 +92,56 @@ def roc_auc(
 
 
 def approx_roc_auc(
-    df: DataFrame,
-    score_cols: Sequence[str],
-    label: str = "label",
-    bins: int = 2000,
-    accuracy: int = 20_000,
+    df: DataFrame, score_cols: Sequence[str], label: str = "label", steps: int = STEPS, accuracy: int = ACCURACY
 ) -> DataFrame:
-    """Binned ROC AUC per score column, for very large scored sets.
-
-    Bin edges are approximate quantiles of each score, of positives and of
-    negatives (bounded sketches aggregated on the executors).  A value equal to
-    an edge gets its own bin, so heavily tied values stay exact; values between
-    two edges share a bin and count as ties.  Such a bin holds at most about
-    1 / ``bins`` of either class, so the error stays near 1 / (2 * ``bins``).
-    All scores are binned in one pass.
+    """:func:`roc_auc` from quantiles, for very large scored sets; counts are exact.
+
+    One aggregation sketches each score of positives and of negatives.  ``steps`` evenly
+    spaced quantiles of either class then stand for all its rows, ties included, so no row
+    is shuffled.  The error is at most ``1 / steps + 2 / accuracy``.
     """
     long = _long_scores(df, score_cols, label).where(F.col("s").isNotNull() & F.col("_y").isin(0, 1))
-    probs = [i / bins for i in range(bins + 1)]
-    edges: dict[str, set[float]] = {c: set() for c in score_cols}
-    for row in long.groupBy("score", "_y").agg(F.percentile_approx("s", probs, accuracy).alias("edges")).collect():
-        edges[row["score"]].update(row["edges"])
-    splits = [[-math.inf, *sorted(edges[c] or {0.0}), math.inf] for c in score_cols]
-    values, buckets = ([f"_{kind}{i}" for i in range(len(score_cols))] for kind in ("s", "b"))
-    wide = df.select(F.col(label).alias("_y"), *(F.col(c).cast("double").alias(v) for c, v in zip(score_cols, values)))
-    wide = Bucketizer(splitsArray=splits, inputCols=values, outputCols=buckets, handleInvalid="keep").transform(wide)
-    # Within a bucket, the value of its left edge comes before all others.
-    binned = [
-        F.struct(
-            F.lit(c).alias("score"),
-            (F.col(b) * 2 + F.when(F.col(v) == F.get(F.lit(s), F.col(b).cast("int")), 0).otherwise(1)).alias("bin"),
-            F.col(v).alias("s"),
-        )
-        for c, v, b, s in zip(score_cols, values, buckets, splits)
-    ]
-    rows = wide.select("_y", F.inline(F.array(*binned))).where("s is not null")
-    hist = rows.groupBy("score", "bin").agg(
-        F.count_if(F.col("_y") == 1).alias("pos"), F.count_if(F.col("_y") == 0).alias("neg")
+    middles = [(i + 0.5) / steps for i in range(steps)]
+    classes = {"pos": F.col("_y") == 1, "neg": F.col("_y") == 0}
+    sketched = long.groupBy("score").agg(
+        *(F.count_if(chosen).alias(f"n_{name}") for name, chosen in classes.items()),
+        *(F.percentile_approx(F.when(chosen, F.col("s")), middles, accuracy).alias(name) for name, chosen in classes.items()),
     )
-    # At most 2 * bins rows per score: one ordered window per score is small.
-    w = Window.partitionBy("score").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
-    cum = hist.withColumn("_neg_before", F.coalesce(F.sum("neg").over(w), F.lit(0)))
-    out = cum.groupBy("score").agg(
-        F.sum(F.col("pos") * (F.col("_neg_before") + F.col("neg") * 0.5)).alias("_pairs"),
-        F.sum("pos").cast("bigint").alias("n_pos"),
-        F.sum("neg").cast("bigint").alias("n_neg"),
-    )
-    out = out.select(
-        "score",
-        "n_pos",
-        "n_neg",
-        F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0),
-               F.col("_pairs") / (F.col("n_pos") * F.col("n_neg"))).alias("auc"),
+
+    def as_rows(name: str) -> Column:
+        values = F.coalesce(F.col(name), F.array().cast("array<double>"))
+        sides = [F.lit(int(name == side)).alias(side) for side in classes]
+        return F.transform(values, lambda v: F.struct(v.alias("s"), *sides))
+
+    group = F.struct("score", "n_pos", "n_neg").alias("_group")
+    rows = sketched.select(group, F.inline(F.concat(*map(as_rows, classes))))
+    counts = rows.groupBy("_group", "s").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+    found = auc_from_counts(counts, "_group", "s", 1).select("_group.*", "auc")
+    return _every_score(found, score_cols)
+
+
+def classification_report(df: DataFrame, score_cols: Sequence[str], label: str = "label") -> DataFrame:
+    """``model, label, support, predicted, precision, recall, f1, auc`` of each score column and label.
+
+    Scores above 0.5 predict label 1, others 0.  Shares of nothing are 0.
+    """
+    says = (F.col("s") > 0.5).cast("int")
+    counts = _long_scores(df, score_cols, label).groupBy("score").agg(*(
+        F.count_if(chosen).alias(f"{name}{y}")
+        for y in (0, 1)
+        for name, chosen in (
+            ("support", F.col("_y") == y), ("predicted", says == y), ("correct", (F.col("_y") == y) & (says == y)),
+        )
+    ))
+    names = ("support", "predicted", "correct")
+    sides = (F.struct(F.lit(y).alias("label"), *(F.coalesce(f"{n}{y}", F.lit(0)).alias(n) for n in names)) for y in (0, 1))
+    rows = roc_auc(df, score_cols, label).join(counts, "score", "left").select("score", "auc", F.inline(F.array(*sides)))
+    precision, recall = (safe_ratio(F.col("correct"), F.col(n)) for n in ("predicted", "support"))
+    return rows.select(
+        F.col("score").alias("model"), "label", "support", "predicted",
+        precision.alias("precision"), recall.alias("recall"),
+        safe_ratio(2 * precision * recall, precision + recall).alias("f1"), "auc",
     )
-    return _every_score(out, score_cols)
 
 
 def clipped(p: Column) -> Column:

@@ -17,7 +17,7 @@ from loyalty.functions.ratios import safe_ratio
 from loyalty import schemas
 from loyalty.functions import embeddings
 from loyalty.operators import cleaning, explanations, forecast, importance, indicators, metrics, profiles, scaling, splits, trees
-from loyalty.plans import backtest, features, sequence, sequence_job, tree_job
+from loyalty.plans import backtest, comparison, features, sequence, sequence_job, tree_job
 from loyalty.session import checkpoint_dir
 from loyalty.sources import TableSet, read_table
 from loyalty.streaming import FeatureStream
@@ -333,7 +333,7 @@ def roc_auc(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_roc_auc(spark: SparkSession, folder: str) -> DataFrame:
-    """Binned ROC AUC of the same stand-in scores."""
+    """Approximate ROC AUC of the same stand-in scores, from sketches."""
     return metrics.approx_roc_auc(_train_counts(spark, folder), STAND_IN_SCORES, "label")
 
 
@@ -480,6 +480,16 @@ def sequence_repeat_buyer_scores(spark: SparkSession, folder: str) -> DataFrame:
     return _sequence_job(spark, folder).test_scores
 
 
+def blended_repeat_buyer_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out and test pairs scored by the best mix of the trees and the attention model."""
+    return comparison.blended_scores(_tables(spark, folder), _sequence_job(spark, folder).scored)
+
+
+def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Precision, recall and AUC of four models on the same held-out rows."""
+    return comparison.compare_models(_tables(spark, folder), _sequence_job(spark, folder).scored)
+
+
 def attention_training_history(spark: SparkSession, folder: str) -> DataFrame:
     """Train and validation log loss after each epoch."""
     return _sequence_job(spark, folder).history
