@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from loyalty.llm import mixing, packing, quality_votes, repeated_passages, simhash
 from loyalty.session import checkpoint_dir
+from loyalty.sources.tables import with_row_position
 
 
 def _same_columns(rows: DataFrame, docs: DataFrame) -> DataFrame:
@@ -23,6 +24,15 @@ def _same_columns(rows: DataFrame, docs: DataFrame) -> DataFrame:
     return rows.select(*docs.columns)
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``doc_id, text`` of a table that was read from files, and ``position``: the row's place in them."""
+    rows = docs.select(
+        "doc_id", "text", F.lit(0).alias("_table_ordinal"),
+        F.col("_metadata.file_path").alias("_segment"), F.col("_metadata.row_index").alias("_index_in_segment"),
+    )
+    return with_row_position(rows, "position")
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the weighted quality rules reject."""
     return quality_votes.keep_good_documents(docs)
@@ -44,8 +54,13 @@ def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def sequence_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the tokenized documents into sequences of 4,096 tokens."""
-    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), limit=4096)
+    """Pack the tokenized documents into sequences of 4,096 tokens, in the order of their files.
+
+    The stage before wrote them in training order.  Each row holds the ``tokens`` of one
+    piece and its place; ``document`` tells copies of a document apart.
+    """
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.pack_in_order(_numbered(docs), tokenizer, "position", limit=4096)
 
 
 STAGES = [

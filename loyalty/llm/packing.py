@@ -20,7 +20,7 @@ from __future__ import annotations
 import json
 import zlib
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from loyalty.llm.words import encoded, slices
-from loyalty.session import reliable_checkpoint
+from loyalty.session import reliable_checkpoint, stored
 
 #: Steps into which a sequence is divided to enumerate patterns.
 STEPS = 128
@@ -146,17 +146,21 @@ def encoder(path: str) -> Encoder:
     return Encoder(path)
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, limit: int = 4096, end_id: int = 1) -> DataFrame:
+def token_pieces(
+    docs: DataFrame, tokenizer: str, limit: int = 4096, end_id: int = 1, keep: Sequence[str] = (), tokens: bool = False
+) -> DataFrame:
     """``doc_id, piece, start, length, ids_crc32`` of all pieces of all documents.
 
     A document's ids end with ``end_id``.  The tokenizer file must be readable
-    on every executor.
+    on every executor.  The columns of ``docs`` named in ``keep`` follow, and with
+    ``tokens`` the ids themselves.
     """
+    own = ["doc_id", *keep]
 
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = encoder(tokenizer), np.array([end_id], dtype="<u4").tobytes()
         for batch in slices(batches):
-            rows, piece, start, length, check = [], [], [], [], []
+            rows, piece, start, length, check, parts = [], [], [], [], [], []
             for row, ids in enumerate(encode(list(encoded(batch)))):
                 ids += end
                 for i in range(0, len(ids), 4 * limit):
@@ -166,18 +170,21 @@ def token_pieces(docs: DataFrame, tokenizer: str, limit: int = 4096, end_id: int
                     start.append(i // 4)
                     length.append(len(part) // 4)
                     check.append(zlib.crc32(part))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id").take(pa.array(rows)),
-                    pa.array(piece, pa.int32()),
-                    *(pa.array(x, pa.int64()) for x in (start, length, check)),
-                ],
-                names=["doc_id", "piece", "start", "length", "ids_crc32"],
-            )
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, piece int, start long, length long, ids_crc32 long"
-    return docs.select("doc_id", "text").mapInArrow(task, schema)
+                    if tokens:
+                        parts.append(part)
+            found = {
+                **{c: batch.column(c).take(pa.array(rows, pa.int64())) for c in own},
+                "piece": pa.array(piece, pa.int32()),
+                **{c: pa.array(x, pa.int64()) for c, x in (("start", start), ("length", length), ("ids_crc32", check))},
+            }
+            if tokens:
+                ends = pa.array(np.cumsum([0, *length]), pa.int32())
+                found["tokens"] = pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(parts), dtype="<i4")))
+            yield pa.RecordBatch.from_pydict(found)
+
+    kinds = ", ".join(f"{c} {docs.schema[c].dataType.simpleString()}" for c in own)
+    schema = f"{kinds}, piece int, start long, length long, ids_crc32 long" + ", tokens array<int>" * tokens
+    return docs.select(*own, "text").mapInArrow(task, schema)
 
 
 def non_negative_least_squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -304,24 +311,68 @@ def pack_documents(docs: DataFrame, tokenizer: str, limit: int = 4096, end_id: i
     ``offset``; a sequence is filled from 0 without gaps.  A null or empty text
     still has its end token.  Repeated rows are packed as often as they come.
     """
-    pieces = reliable_checkpoint(token_pieces(docs, tokenizer, limit, end_id))
-    counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
-    # At most a few rows for each length: bounded by the sequence length.
-    plan = docs.sparkSession.createDataFrame(_plan(pack_lengths(counts, limit)))
-    splits = sum(counts.values()) // GROUP + 1
+    return _placed(reliable_checkpoint(token_pieces(docs, tokenizer, limit, end_id)), limit)
+
+
+def pack_in_order(
+    docs: DataFrame, tokenizer: str, position: str, limit: int = 4096, end_id: int = 1, phases: int = 16
+) -> DataFrame:
+    """Sequences with their token ids, in the order that ``position`` gives the documents.
+
+    ``position`` numbers the rows of ``docs`` from 0 on.  They are cut into ``phases`` of
+    equally many documents, which are packed one after the other, so that ``sequence_id``
+    grows from phase to phase; inside a phase only the fit decides.
+
+    Returns the columns of :func:`pack_documents`, ``document`` (the row's position, which
+    tells copies of a document apart) and ``tokens``.
+    """
+    n = max(docs.count(), 1)
+    numbered = docs.select(
+        "doc_id", "text", F.col(position).cast("long").alias("document"),
+        F.floor(F.col(position) * phases / n).cast("int").alias("phase"),
+    )
+    pieces = stored(token_pieces(numbered, tokenizer, limit, end_id, ["document", "phase"], tokens=True))
+    # Only the narrow columns take part in finding a place; the ids are moved once.
+    places = _placed(pieces.drop("tokens"), limit, ["phase"], ["document"])
+    return places.join(pieces.select("document", "piece", "tokens"), ["document", "piece"])
+
+
+def _placed(pieces: DataFrame, limit: int, apart: Sequence[str] = (), more: Sequence[str] = ()) -> DataFrame:
+    """``pieces`` with ``sequence_id`` and ``offset``.
+
+    Those that differ in the column ``apart`` share no sequence.  ``more`` names further
+    columns that tell pieces apart and are returned.
+    """
+    counts: dict[int, dict[int, int]] = defaultdict(dict)
+    for *phase, length, count in pieces.groupBy(*apart, "length").count().collect():
+        counts[phase[0] if phase else 0][length] = count
+    plans, sequences = [_plan([])], 0
+    for phase in sorted(counts):
+        groups = pack_lengths(counts[phase], limit)
+        plan = _plan(groups)
+        plan = plan.set_column(3, "_sequence", pa.array(plan["_sequence"].to_numpy() + sequences, pa.int64()))
+        plans.append(plan.append_column("_phase", pa.array([phase] * len(plan), pa.int64())))
+        sequences += sum(alike for alike, _ in groups)
+    # At most a few rows for each length and phase: bounded by the sequence length.
+    plan = pieces.sparkSession.createDataFrame(pa.concat_tables(plans, promote_options="default"))
+    splits = sum(sum(c.values()) for c in counts.values()) // GROUP + 1
     dealt = pieces.withColumn("_split", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(splits)))
-    inside = Window.partitionBy("length", "_split").orderBy("doc_id", "piece", "start", "ids_crc32")
-    before = Window.partitionBy("length").orderBy("_split")
-    starts = dealt.groupBy("length", "_split").count().select(
-        "length", "_split", (F.sum("count").over(before) - F.col("count")).alias("_start")
+    inside = Window.partitionBy(*apart, "length", "_split").orderBy("doc_id", "piece", "start", "ids_crc32", *more)
+    before = Window.partitionBy(*apart, "length").orderBy("_split")
+    starts = dealt.groupBy(*apart, "length", "_split").count().select(
+        *apart, "length", "_split", (F.sum("count").over(before) - F.col("count")).alias("_start")
     )
-    ranked = dealt.withColumn("_rank", F.row_number().over(inside) - 1).join(starts, ["length", "_split"])
+    ranked = dealt.withColumn("_rank", F.row_number().over(inside) - 1).join(starts, [*apart, "length", "_split"])
     rank = F.col("_start") + F.col("_rank")
     at = rank - F.col("_first")
+    planned = (F.col("_length") == F.col("length")) & (rank >= F.col("_first")) & (rank < F.col("_end"))
+    for column in apart:
+        planned &= F.col(column) == F.col("_phase")
     return (
         ranked.withColumnRenamed("length", "_length")
-        .join(F.broadcast(plan), (F.col("_length") == F.col("length")) & (rank >= F.col("_first")) & (rank < F.col("_end")))
+        .join(F.broadcast(plan), planned)
         .select(
+            *more,
             "doc_id", "piece", "start", "length", "ids_crc32",
             (F.col("_sequence") + at % F.col("_alike")).alias("sequence_id"),
             (F.col("_offset") + F.floor(at / F.col("_alike")) * F.col("length")).alias("offset"),
