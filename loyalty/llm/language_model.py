@@ -8,7 +8,7 @@ vocabulary.
 
 The unit model is log-bilinear: each earlier unit contributes a vector, and their
 sum is multiplied first with the vectors of classes of units, then with those of
-the units in one class.  With about as many classes as units in a class, exact
+the units in one class.  Frequent units are in small classes, so exact
 probabilities stay cheap for many units.  Both steps are trained with
 noise-contrastive estimation on all tokens: every task trains on its own share of
 the texts, and the changes are averaged.
@@ -38,8 +38,17 @@ OFTEN, ENDINGS = 20, 64
 #: Numbers in the vector of a unit; one more is its bias.
 WIDTH = 24
 
-#: Tokens that a task trains on at least, if there are as many, and steps of 2,048 tokens for small texts.
-SHARD, STEPS, BATCH = 1_000_000, 500, 2048
+#: Tokens that a task trains on at least, if there are as many, and steps of 4,096 tokens for small texts.
+SHARD, STEPS, BATCH = 1_000_000, 250, 4096
+
+#: Tokens that a task trains on at least for each unit, since it sends all units it changed in every round.
+UNIT_TOKENS = 32
+
+#: Classes of units, as a multiple of the square root of the number of units.
+CLASSES = 0.5
+
+#: Tokens that share drawn units, units drawn for them, and classes drawn for a batch.
+LINE, NOISE, CLASS_NOISE = 16, 16, 64
 
 #: Rows of vectors that are sent and averaged together.
 BLOCK = 1024
@@ -97,9 +106,13 @@ class Units:
         self.numbers[order] = np.arange(times.size)
         self.end, self.endings = int(self.numbers[0]), self.numbers[1 : 1 + ENDINGS]
         self.size, self.share = times.size, times[order] / times.sum()
-        self.members = int(np.ceil(np.sqrt(times.size)))
-        self.classes = -(-times.size // self.members)
-        self.class_share = np.add.reduceat(self.share, np.arange(self.classes) * self.members)
+        # Classes hold about equal sums of square roots of shares.
+        mass = np.cumsum(np.sqrt(self.share))
+        drawn = np.floor(mass / mass[-1] * np.ceil(np.sqrt(times.size) * CLASSES))
+        self.begins = np.flatnonzero(np.diff(drawn, prepend=-1))
+        self.classes, self.ends = self.begins.size, np.append(self.begins[1:], times.size)
+        self.group = np.repeat(np.arange(self.classes), self.ends - self.begins)
+        self.class_share = np.add.reduceat(self.share, self.begins)
 
     def of(self, tokens: Tokens) -> np.ndarray:
         """The unit of every word in the vocabulary of ``tokens``."""
@@ -119,7 +132,7 @@ class Units:
         rows = np.random.default_rng(seed).normal(0, 0.1, (3 * self.size + self.classes, WIDTH + 1))
         rows[: self.size, -1], rows[self.size : 2 * self.size, -1] = 1, 0
         rows[2 * self.size :, :-1] = 0
-        inside = self.share / self.class_share[np.arange(self.size) // self.members]
+        inside = self.share / self.class_share[self.group]
         rows[2 * self.size :, -1] = np.log(np.concatenate([inside, self.class_share]))
         return rows.astype(np.float32)
 
@@ -129,66 +142,101 @@ class Units:
         out, classes = rows[2 * self.size : 3 * self.size], rows[3 * self.size :]
 
         def chosen(scores: np.ndarray, which: np.ndarray) -> np.ndarray:
-            top = scores.max(axis=1)
-            return scores[np.arange(which.size), which] - top - np.log(np.exp(scores - top[:, None]).sum(axis=1))
-
-        for start in range(0, own.size, 1 << 14):
-            part = slice(start, start + (1 << 14))
-            context = rows[first[part]] + rows[self.size + second[part]]
-            group, member = np.divmod(own[part], self.members)
+            scores -= scores.max(axis=1)[:, None]
+            own = scores[np.arange(which.size), which].astype(np.float64)
+            return own - np.log(np.exp(scores, out=scores).sum(axis=1))
+
+        # In order of classes, each class is one matrix product in nearly every part.
+        order = np.argsort(self.group[own], kind="stable")
+        for start in range(0, own.size, 1 << 12):
+            at = order[start : start + (1 << 12)]
+            context = rows.take(first[at], axis=0) + rows.take(self.size + second[at], axis=0)
+            group = self.group[own[at]]
             log = chosen(context @ classes.T, group)
-            order = np.argsort(group, kind="stable")
-            for at in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
-                begin = group[at[0]] * self.members
-                log[at] += chosen(context[at] @ out[begin : begin + self.members].T, member[at])
-            found[part] = log
+            cuts = np.flatnonzero(np.diff(group, prepend=-1, append=-1))
+            for low, high in zip(cuts, cuts[1:]):
+                begin, end = self.begins[group[low]], self.ends[group[low]]
+                # A class of rare units may be large: few tokens at once.
+                for part in range(low, high, 256):
+                    upto = min(part + 256, high)
+                    log[part:upto] += chosen(context[part:upto] @ out[begin:end].T, own[at[part:upto]] - begin)
+            found[at] = log
         return found
 
 
+def _slope(scores: np.ndarray) -> np.ndarray:
+    """The logistic function of ``scores``, in their place."""
+    np.clip(scores, -30, 30, out=scores)
+    np.exp(np.negative(scores, out=scores), out=scores)
+    scores += 1
+    return np.reciprocal(scores, out=scores)
+
+
 class Trainer:
-    """Noise-contrastive training of a copy of the vectors, with Adagrad steps for each row."""
+    """Noise-contrastive training of a copy of the vectors, with Adagrad steps for each row.
+
+    Noise is drawn once for all tokens of a batch (classes), or for :data:`LINE` tokens
+    whose units share a class (units), so that nearly all work is matrix products.
+    """
 
     def __init__(self, units: Units, rows: np.ndarray, seed: int):
         self.units, self.rows, self.rng = units, rows.copy(), np.random.default_rng(seed)
         self.slopes = np.full(len(rows), 1e-6, dtype=np.float32)
         self.uses = np.zeros(len(rows), dtype=np.int64)
         self.upto = np.concatenate([[0], np.cumsum(units.share)])
-        inside = units.share / units.class_share[np.arange(units.size) // units.members]
-        self.inside, self.outside = (np.log(s).astype(np.float32) for s in (inside, units.class_share))
+        inside = units.share / units.class_share[units.group]
+        # Logarithms of how often each unit and class is expected among the noise.
+        self.inside, self.outside = (np.log(n * s).astype(np.float32) for n, s in ((NOISE, inside), (CLASS_NOISE, units.class_share)))
 
     def _move(self, at: np.ndarray, slopes: np.ndarray, rate: float) -> None:
         order = np.argsort(at, kind="stable")
-        starts = np.flatnonzero(np.diff(at[order], prepend=-1))
-        rows, total = at[order][starts], np.add.reduceat(slopes[order], starts, axis=0)
-        self.slopes[rows] += np.square(total).mean(axis=1)
-        self.rows[rows] -= rate * total / np.sqrt(self.slopes[rows])[:, None]
+        at = at[order]
+        starts = np.flatnonzero(np.diff(at, prepend=-1))
+        rows, total = at[starts], np.add.reduceat(slopes.take(order, axis=0), starts, axis=0)
+        self.slopes[rows] += np.einsum("ij,ij->i", total, total) / total.shape[1]
+        self.rows[rows] -= total * (rate / np.sqrt(self.slopes[rows]))[:, None]
         self.uses[rows] += np.diff(starts, append=at.size)
 
-    def learn(self, first: np.ndarray, second: np.ndarray, own: np.ndarray, rate: float = 0.05) -> None:
+    def _drawn(self, low: np.ndarray, high: np.ndarray, n: int) -> np.ndarray:
+        """``n`` units by their share from each range of units."""
+        begin, end = self.upto[low][:, None], self.upto[high][:, None]
+        found = np.searchsorted(self.upto, begin + self.rng.random((low.size, n)) * (end - begin), side="right") - 1
+        return np.clip(found, low[:, None], high[:, None] - 1)
+
+    def learn(self, first: np.ndarray, second: np.ndarray, own: np.ndarray, rate: float = 0.1) -> None:
         """One step on a batch: observed units are told from units drawn by their share."""
-        u, many, few = self.units, 64, 8
-        group = own // u.members
-        context = self.rows[first] + self.rows[u.size + second]
-        classes = self.rng.choice(u.classes, many, p=u.class_share)
-        low, high = self.upto[group * u.members], self.upto[np.minimum((group + 1) * u.members, u.size)]
-        drawn = np.searchsorted(self.upto, low[:, None] + self.rng.random((own.size, few)) * (high - low)[:, None], side="right") - 1
-        drawn = np.clip(drawn, (group * u.members)[:, None], np.minimum((group + 1) * u.members, u.size)[:, None] - 1)
-        units = np.concatenate([own[:, None], drawn], axis=1)
-
-        def slope(scores: np.ndarray) -> np.ndarray:
-            return 1 / (1 + np.exp(-np.clip(scores, -30, 30)))
-
-        vectors = self.rows[2 * u.size + units]
-        inner = slope(np.matmul(vectors, context[:, :, None])[:, :, 0] - self.inside[units] - np.float32(np.log(few)))
-        inner[:, 0] -= 1
-        own_class, other = self.rows[3 * u.size + group], self.rows[3 * u.size + classes]
-        seen = slope((context * own_class).sum(axis=1) - self.outside[group] - np.float32(np.log(many))) - 1
-        noise = slope(context @ other.T - self.outside[classes] - np.float32(np.log(many)))
-        back = np.matmul(inner[:, None], vectors)[:, 0] + seen[:, None] * own_class + noise @ other
+        u, width = self.units, self.rows.shape[1]
+        order = np.argsort(own, kind="stable")
+        first, second, own = first[order], second[order], own[order]
+        group = u.group[own]
+        context = self.rows.take(first, axis=0) + self.rows.take(u.size + second, axis=0)
+        # Tokens of one class fill lines of a grid; zeros at the end of a line have no effect.
+        begins = np.flatnonzero(np.diff(group, prepend=-1))
+        sizes = np.diff(begins, append=own.size)
+        lines = -(-sizes // LINE)
+        place = np.arange(own.size) + np.repeat((np.cumsum(lines) - lines) * LINE - begins, sizes)
+        grid = np.zeros((lines.sum() * LINE, width), dtype=np.float32)
+        grid[place] = context
+        grid = grid.reshape(-1, LINE, width)
+        kind = np.repeat(group[begins], lines)
+        drawn = self._drawn(u.begins[kind], u.ends[kind], NOISE)
+
+        mine, other = self.rows.take(2 * u.size + own, axis=0), self.rows[2 * u.size + drawn]
+        seen = _slope(np.einsum("ij,ij->i", context, mine) - self.inside[own]) - 1
+        noise = _slope(grid @ other.transpose(0, 2, 1) - self.inside[drawn][:, None])
+        back = (noise @ other).reshape(-1, width)[place] + seen[:, None] * mine
+        moves = np.concatenate([seen[:, None] * context, (noise.transpose(0, 2, 1) @ grid).reshape(-1, width)])
+        self._move(2 * u.size + np.concatenate([own, drawn.ravel()]), moves, rate)
+
+        classes = u.group[self._drawn(np.array([0]), np.array([u.size]), CLASS_NOISE)[0]]
+        mine, other = self.rows.take(3 * u.size + group, axis=0), self.rows[3 * u.size + classes]
+        seen = _slope(np.einsum("ij,ij->i", context, mine) - self.outside[group]) - 1
+        noise = _slope(context @ other.T - self.outside[classes])
+        back += seen[:, None] * mine + noise @ other
         back[:, -1] = 0
         self._move(np.concatenate([first, u.size + second]), np.concatenate([back, back]), rate)
-        self._move(2 * u.size + units.ravel(), (inner[:, :, None] * context[:, None]).reshape(-1, WIDTH + 1), rate)
-        self._move(3 * u.size + np.concatenate([group, classes]), np.concatenate([seen[:, None] * context, noise.T @ context]), rate)
+        moves = np.concatenate([seen[:, None] * context, noise.T @ context])
+        self._move(3 * u.size + np.concatenate([group, classes]), moves, rate)
 
 
 def _gather(docs: DataFrame, task, schema: str) -> DataFrame:
@@ -240,7 +288,7 @@ def train_units(docs: DataFrame, units: Units, tokens: int) -> np.ndarray:
     whole vocabulary.
     """
     rows = units.start()
-    shards = min(max(1, tokens // SHARD), docs.rdd.getNumPartitions())
+    shards = min(max(1, tokens // max(SHARD, UNIT_TOKENS * units.size)), docs.rdd.getNumPartitions())
     rounds = ROUNDS if shards > 1 else 1
     passes = max(1, -(-STEPS * BATCH // max(tokens, 1)))
 
