@@ -36,8 +36,8 @@ from loyalty.session import reliable_checkpoint, stored
 #: Steps into which a sequence is divided to enumerate patterns.
 STEPS = 128
 
-#: Words whose ids a Python worker remembers.
-REMEMBERED = 1_000_000
+#: Words whose ids a Python worker remembers, and bytes of all these words.
+REMEMBERED, REMEMBERED_BYTES = 1_000_000, 32 << 20
 
 #: A word that stands between others when many are encoded in one call.
 BETWEEN = "\x01"
@@ -64,6 +64,7 @@ class Encoder:
         self.between = self._ids(BETWEEN)
         self.by_word = len(self.between) == 1 and self._ids("a\n b") == self._ids("a") + self._ids("b") != self._ids("ab")
         self.words: dict[bytes, bytes] = {}
+        self.held = 0
         suffix = json.loads(self.tokenizer.to_str())["model"].get("end_of_word_suffix")
         self.by_part = (
             bool(suffix)
@@ -133,8 +134,10 @@ class Encoder:
             split = [text.split() for text in texts[start : start + 100]]
             found = [list(map(self.words.get, words)) for words in split]
             new = {w for words, ids in zip(split, found) for w, i in zip(words, ids) if i is None}
-            if len(self.words) + len(new) > REMEMBERED:
-                self.words = {}
+            size = sum(map(len, new))
+            self.held += size
+            if len(self.words) + len(new) > REMEMBERED or self.held > REMEMBERED_BYTES:
+                self.words, self.held = {}, size
             self._remember(new)
             for words, ids in zip(split, found):
                 yield b"".join([self.words[w] if i is None else i for w, i in zip(words, ids)])

@@ -3,8 +3,9 @@
 The last token of a prefix decides the rest: a token can end a prefix only if
 it may follow the last token of the prefix before it, and exactly one token
 does.  Dynamic programming over prefix ends therefore gives the number of
-tokens of every prefix in one pass.  Questions about budgets and truncation are
-then answered from the counts, without encoding again.
+tokens of every prefix in one pass.  :func:`prefix_counts` delivers these numbers
+to be stored; questions about budgets and truncation are then answered from them
+with column functions, without the tokenizer.
 
 The tokenizer splits a text into parts before merging, so counts add up over
 parts and those of frequent parts are remembered.
@@ -19,7 +20,8 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from loyalty.llm.words import encoded, slices
@@ -27,6 +29,12 @@ from loyalty.llm.words import encoded, slices
 #: Parts, and pairs of tokens, that a Python worker remembers.
 REMEMBERED = 1_000_000
 
+#: Characters of all remembered words, and of the longest part that is remembered.
+REMEMBERED_TEXT, LONGEST_PART = 32 << 20, 64
+
+#: Text whose prefix counts are worked out at once.
+COUNTED_BYTES = 4 << 20
+
 #: The tokenizer's character for a space byte.
 SPACE = "\u0120"
 
@@ -57,6 +65,7 @@ class PrefixCounter:
         self.follows: dict[tuple[str, str], bool] = {}
         self.parts: dict[str, int] = {}
         self.words: dict[str, int] = {}
+        self.held = 0
 
     def _split(self, text: str) -> list[tuple[str, tuple[int, int]]]:
         return self.tokenizer.pre_tokenizer.pre_tokenize_str(text)
@@ -87,6 +96,8 @@ class PrefixCounter:
         return counts
 
     def _count_part(self, part: str) -> int:
+        if len(part) > LONGEST_PART:
+            return self.part_counts(part)[-1]
         known = self.parts.get(part)
         if known is None:
             if len(self.parts) > REMEMBERED:
@@ -114,8 +125,10 @@ class PrefixCounter:
             return self._count_parts(text)
         first, *words = text.split(" ")
         new = {w for w in words if w not in self.words}
-        if len(self.words) + len(new) > REMEMBERED:
+        self.held += sum(map(len, new))
+        if len(self.words) + len(new) > REMEMBERED or self.held > REMEMBERED_TEXT:
             self.words, new = {}, set(words)
+            self.held = sum(map(len, new))
         self._remember(new)
         return self._count_parts(first) + sum(map(self.words.__getitem__, words))
 
@@ -195,6 +208,43 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 1024) -> DataFram
     )
 
 
+def prefix_counts(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """``doc_id, text, prefix_tokens`` of every row of ``docs``, to be stored.
+
+    Element ``n`` of ``prefix_tokens`` (from 0) is the number of tokens of the first
+    ``n`` characters, so the last one counts the whole text.  Null and empty texts
+    have one element, 0.
+    """
+
+    def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens = counter(tokenizer)
+        for batch in slices(batches, limit=COUNTED_BYTES):
+            counts = [tokens.prefixes(t or "").astype(np.int32) for t in batch.column("text").to_pylist()]
+            ends = np.cumsum([0, *map(len, counts)])
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(counts)))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("text"), lists], names=["doc_id", "text", "prefix_tokens"]
+            )
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(task, f"doc_id {kind}, text string, prefix_tokens array<int>")
+
+
+def characters_within(budget: int | Column, counts: str = "prefix_tokens") -> Column:
+    """Characters of the longest prefix of at most ``budget`` tokens, from stored counts.
+
+    The budget may differ from row to row.  Longer prefixes can have fewer tokens, so
+    the last fitting one is taken.  Null if the budget is null or below zero.
+    """
+
+    def from_end(most: Column) -> Column:
+        return F.array_position(F.transform(F.reverse(counts), lambda n: n <= most), F.lit(True))
+
+    # An array of one element, so that the budget is worked out once and not for every prefix.
+    budgets = F.array(F.lit(budget) if isinstance(budget, int) else budget)
+    return F.size(counts) - F.nullif(F.transform(budgets, from_end)[0], F.lit(0))
+
+
 def truncate_texts(docs: DataFrame, tokenizer: str, budget: int) -> DataFrame:
     """``docs`` with every ``text`` cut to its longest prefix of at most ``budget`` tokens."""
 

@@ -206,6 +206,35 @@ def test_prefix_counts_match_encoding_every_prefix(docs, rows, nothing):
     assert token_counts.count_tokens(nothing, path).count() == 0
 
 
+def test_stored_prefix_counts_answer_budgets(spark, docs, nothing, tmp_path):
+    path = tokenizer("byte_bpe_50k.json")
+    encode = Tokenizer.from_file(path)
+    token_counts.prefix_counts(docs, path).write.parquet(f"{tmp_path}/counts")
+    stored = spark.read.parquet(f"{tmp_path}/counts")
+    assert stored.count() == docs.count()
+    budget = F.when(F.length("text") % 2 == 0, 7).otherwise(30)
+    found = stored.select("text", budget.alias("budget"), token_counts.characters_within(budget).alias("n")).collect()
+    for text, most, n in found:
+        text = text or ""
+        sizes = [len(encode.encode(text[:k], add_special_tokens=False).ids) for k in range(min(len(text), 400) + 1)]
+        assert sizes[n] <= most and all(size > most for size in sizes[n + 1 :])
+    assert {r["n"] for r in stored.select(token_counts.characters_within(-1).alias("n")).collect()} == {None}
+    assert token_counts.prefix_counts(nothing, path).count() == 0
+
+
+def test_remembered_words_stay_bounded(monkeypatch):
+    # Made-up texts full of long words that never come again.
+    texts = [" ".join(f"{i}x{'ab' * 50}{k}." for k in range(5)) for i in range(300)]
+    monkeypatch.setattr(packing, "REMEMBERED_BYTES", 60_000)
+    monkeypatch.setattr(token_counts, "REMEMBERED_TEXT", 5_000)
+    encoder, counter = packing.Encoder(tokenizer("word_bpe_49k.json")), token_counts.PrefixCounter(tokenizer("byte_bpe_50k.json"))
+    whole = [e.ids for e in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [np.frombuffer(ids, dtype="<u4").tolist() for ids in encoder([t.encode() for t in texts])] == whole
+    assert [counter.count(t) for t in texts] == [len(e.ids) for e in counter.tokenizer.encode_batch(texts)]
+    assert sum(map(len, encoder.words)) < 150_000 and sum(map(len, counter.words)) <= 5_000
+    assert max(map(len, counter.parts)) <= token_counts.LONGEST_PART
+
+
 def test_language_model_beats_word_counts_on_held_out_text(spark, docs, nothing):
     rng = random.Random(3)
     # Two made-up languages: the words before tell which one comes next.
