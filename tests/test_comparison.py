@@ -56,8 +56,16 @@ def test_blend_covers_held_out_and_test_rows(tables, sequence_scores):
     assert np.allclose(found["prob"], weight * found["tree_prob"] + (1 - weight) * found["sequence_prob"])
 
 
-def test_report_covers_every_model_and_label(tables, sequence_scores):
+def test_report_covers_every_model_and_label(tables, sequence_scores, monkeypatch):
+    fit, tasks = comparison.RandomForestClassifier.fit, []
+
+    def noted(forest, rows):
+        tasks.append(rows.rdd.getNumPartitions())
+        return fit(forest, rows)
+
+    monkeypatch.setattr(comparison.RandomForestClassifier, "fit", noted)
     found = comparison.compare_models(tables, sequence_scores, SMALL).toPandas()
+    assert tasks == [tables.spark.sparkContext.defaultParallelism]
     assert sorted(zip(found["model"], found["label"])) == sorted((m, y) for m in comparison.MODELS for y in (0, 1))
     sums = found.groupby("model")[["support", "predicted"]].sum()
     assert (sums["support"] == sums["predicted"]).all() and sums["support"].nunique() == 1
