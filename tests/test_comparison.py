@@ -63,6 +63,7 @@ def test_report_covers_every_model_and_label(tables, sequence_scores, monkeypatc
         tasks.append(rows.rdd.getNumPartitions())
         return fit(forest, rows)
 
+    monkeypatch.setattr(trees, "FEW_ROWS", 1)
     monkeypatch.setattr(comparison.RandomForestClassifier, "fit", noted)
     found = comparison.compare_models(tables, sequence_scores, SMALL).toPandas()
     assert tasks == [tables.spark.sparkContext.defaultParallelism]
