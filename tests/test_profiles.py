@@ -7,6 +7,9 @@ import datetime
 import pytest
 
 from loyalty.operators import profiles
+from loyalty.plans import features
+from loyalty.sources import TableSet
+from tests.conftest import data_dir
 
 KEYS = {"user": ["user_id"], "pair": ["user_id", "merchant_id"]}
 
@@ -42,3 +45,11 @@ def test_ids_seen_at_several_merchants_count_once_for_the_shopper(spark):
     assert [second[f"u{i}"] for i in range(1, 6)] == [1, 1, 1, 1, 1]
     pairs = {p["merchant_id"]: [p[f"um{i}"] for i in range(1, 5)] for p in first["pairs"]}
     assert pairs == {7: [4, 2, 2, 2], 9: [1, 1, 1, 1]}
+
+
+def test_matrix_brings_the_log_together_by_shopper_once(spark):
+    tables = TableSet.from_dir(spark, data_dir("sf0.001"))
+    features.feature_matrix(tables)
+    shoppers = features.logged_shoppers(tables)
+    assert shoppers is features.logged_shoppers(tables)
+    assert shoppers.count() == tables.raw("user_log").select("user_id").distinct().count()
