@@ -39,6 +39,14 @@ def test_profile_takes_one_shuffle(spark, capsys, grain):
     assert _shuffles(profile, capsys) == 1
 
 
+@pytest.mark.parametrize("grain", KEYS)
+def test_distinct_ids_take_one_shuffle(spark, capsys, grain):
+    found = profiles.distinct_ids(_log(spark), KEYS[grain], {"items": "item_id", "brands": "brand_id"})
+    assert _shuffles(found, capsys) == 1
+    first = found.where("user_id = 1").orderBy(*KEYS[grain]).first()
+    assert (first["items"], first["brands"]) == (2, 2)
+
+
 def test_ids_seen_at_several_merchants_count_once_for_the_shopper(spark):
     first, second = profiles.shopper_profile(profiles.events(_log(spark))).orderBy("user_id").collect()
     assert [first[f"u{i}"] for i in range(1, 6)] == [5, 2, 2, 2, 2]
