@@ -47,6 +47,7 @@ def grain_features(rows: DataFrame, grain: str, negatives: DataFrame | None = No
     """The profile of one grain from events."""
     if grain == "merchant":
         return profiles.merchant_profile(rows, negatives)
+    rows = rows.repartition(*GRAINS[grain])
     return profiles.user_profile(rows) if grain == "user" else profiles.pair_profile(rows)
 
 
@@ -134,8 +135,8 @@ class FeatureStream:
             for grain, keys in GRAINS.items():
                 if grain not in self.outputs and "matrix" not in self.outputs:
                     continue
-                affected = touched.select(*keys).distinct()
-                rows = state.join(affected, keys, "left_semi")
+                # The first batch touches everything in the state.
+                rows = state if old is None else state.join(touched.select(*keys).distinct(), keys, "left_semi")
                 feats = grain_features(rows, grain, negatives)
                 self._write(self._upsert(self._read(grain, prev), feats, keys), grain, batch_id)
             if "matrix" in self.outputs:

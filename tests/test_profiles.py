@@ -9,6 +9,7 @@ import pytest
 from loyalty.operators import profiles
 from loyalty.plans import features
 from loyalty.sources import TableSet
+from loyalty.streaming.features import grain_features
 from tests.conftest import data_dir
 
 KEYS = {"user": ["user_id"], "pair": ["user_id", "merchant_id"]}
@@ -39,6 +40,11 @@ def test_profile_takes_one_shuffle(spark, capsys, grain):
     assert _shuffles(profile, capsys) == 1
 
 
+@pytest.mark.parametrize("grain", KEYS)
+def test_streamed_profile_takes_one_shuffle(spark, capsys, grain):
+    assert _shuffles(grain_features(profiles.events(_log(spark)), grain), capsys) == 1
+
+
 @pytest.mark.parametrize("grain", KEYS)
 def test_distinct_ids_take_one_shuffle(spark, capsys, grain):
     found = profiles.distinct_ids(_log(spark), KEYS[grain], {"items": "item_id", "brands": "brand_id"})
