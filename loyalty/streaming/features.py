@@ -164,33 +164,24 @@ class FeatureStream:
         self._write(self._upsert(old, fresh, ["row_id"]), "matrix", batch_id)
 
     def _update_history(self, batch: DataFrame, batch_id: int, prev: int) -> None:
-        rows = batch.select("user_id", "_order", "seller_id", "action_type")
+        action = shift_actions(F.col("action_type")).alias("a")
+        rows = batch.select("user_id", F.col("_order").alias("o"), F.col("seller_id").alias("s"), action)
         old = self._read("history_state", prev)
         users = rows.select("user_id").distinct()
-        pool = rows if old is None else old.join(users, "user_id", "left_semi").unionByName(rows)
-        w = Window.partitionBy("user_id").orderBy("_order")
-        kept = pool.withColumn("_rn", F.row_number().over(w)).where(
-            F.col("_rn") <= self.history_length
-        ).drop("_rn")
-        state = self._upsert_rows(old, kept, users)
-        self._write(state, "history_state", batch_id)
+        if old is not None:
+            rows = old.join(users, "user_id", "left_semi").select("user_id", F.inline("actions")).unionByName(rows)
+        w = Window.partitionBy("user_id").orderBy("o")
+        kept = rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= self.history_length)
+        # Collected where the ranking left them, so that the state needs no further shuffle.
+        fresh = kept.groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct("o", "s", "a"))).alias("actions"))
+        self._write(self._upsert(old, fresh, ["user_id"]), "history_state", batch_id)
         state = self._read("history_state", batch_id)
-        entry = F.struct(F.col("_order").alias("o"), F.col("seller_id").alias("s"),
-                         shift_actions(F.col("action_type")).alias("a"))
-        arrays = state.join(users, "user_id", "left_semi").groupBy("user_id").agg(
-            F.sort_array(F.collect_list(entry)).alias("_h")
-        ).select(
+        arrays = state.select(
             "user_id",
-            pad(F.col("_h").getField("s").cast("array<int>"), self.history_length).alias("hist_seller_id"),
-            pad(F.col("_h").getField("a").cast("array<int>"), self.history_length).alias("hist_action_type"),
+            pad(F.col("actions").getField("s").cast("array<int>"), self.history_length).alias("hist_seller_id"),
+            pad(F.col("actions").getField("a").cast("array<int>"), self.history_length).alias("hist_action_type"),
         )
-        self._write(self._upsert(self._read("history", prev), arrays, ["user_id"]), "history", batch_id)
-
-    @staticmethod
-    def _upsert_rows(old: DataFrame | None, kept: DataFrame, users: DataFrame) -> DataFrame:
-        if old is None:
-            return kept
-        return old.join(users, "user_id", "left_anti").unionByName(kept)
+        self._write(arrays, "history", batch_id)
 
     # --------------------------------------------------------------- run
     def run(self, log_path: str, max_files_per_trigger: int | None = None, available_now: bool = True):

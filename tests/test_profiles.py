@@ -9,7 +9,7 @@ import pytest
 from loyalty.operators import profiles
 from loyalty.plans import features
 from loyalty.sources import TableSet
-from loyalty.streaming.features import grain_features
+from loyalty.streaming.features import FeatureStream, grain_features
 from tests.conftest import data_dir
 
 KEYS = {"user": ["user_id"], "pair": ["user_id", "merchant_id"]}
@@ -67,3 +67,14 @@ def test_matrix_brings_the_log_together_by_shopper_once(spark):
     shoppers = features.logged_shoppers(tables)
     assert shoppers is features.logged_shoppers(tables)
     assert shoppers.count() == tables.raw("user_log").select("user_id").distinct().count()
+
+
+def test_streamed_histories_keep_one_row_for_each_shopper(spark, scratch_dir):
+    stream = FeatureStream(spark, scratch_dir, ("history",), history_length=3)
+    batches = [[(1, 7, 0, 0), (1, 8, 2, 1), (2, 7, 1, 2)], [(1, 9, 3, 3), (1, 7, 0, 4), (3, 9, 2, 5)]]
+    for number, rows in enumerate(batches):
+        log = "user_id long, seller_id int, action_type int, _order struct<path: string, row: long>"
+        stream.process(spark.createDataFrame([(u, s, a, ("log", i)) for u, s, a, i in rows], log), number)
+    found = {r["user_id"]: (r["hist_seller_id"], r["hist_action_type"]) for r in stream.table("history").collect()}
+    assert found == {1: ([7, 8, 9], [1, 3, 4]), 2: ([7, 0, 0], [2, 0, 0]), 3: ([9, 0, 0], [3, 0, 0])}
+    assert stream.table("history_state").count() == 3
