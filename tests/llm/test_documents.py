@@ -8,10 +8,12 @@ from __future__ import annotations
 import math
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -299,3 +301,17 @@ def test_columns_named_like_the_operators_own_are_kept(spark):
         assert found.columns == docs.columns and sorted(map(tuple, found.collect())) == rows
     good = quality_votes.keep_good_documents(docs)
     assert good.columns == docs.columns and set(map(tuple, good.collect())) <= set(rows)
+
+
+def test_scoring_a_large_batch_takes_little_memory():
+    texts = [words(random.Random(i), 300) for i in range(6000)]
+    batch = pa.record_batch({"doc_id": list(range(6000)), "lang": ["en"] * 6000, "text": texts})
+    symbol = np.arange(256, dtype=np.uint8) % trusted_text.SYMBOLS
+    table = np.full(trusted_text.SYMBOLS**3, -2, np.float32)
+    flags = np.full(trusted_text.FILTER // 8, 255, np.uint8)
+    tracemalloc.start()
+    scored = sum(part.num_rows for part in trusted_text._scored([batch], symbol, table, flags))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert scored == 6000
+    assert peak < 5 * batch.nbytes
